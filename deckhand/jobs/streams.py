@@ -1,0 +1,16 @@
+"""placeholder"""
+
+def stream_card_registry(spark, tables_dir):
+    raise NotImplementedError("stream_card_registry")
+
+def stream_clean_cards(spark, tables_dir):
+    raise NotImplementedError("stream_clean_cards")
+
+def stream_fetch_health(spark, tables_dir):
+    raise NotImplementedError("stream_fetch_health")
+
+def stream_land_pages(spark, tables_dir):
+    raise NotImplementedError("stream_land_pages")
+
+def stream_search_counts(spark, tables_dir):
+    raise NotImplementedError("stream_search_counts")
