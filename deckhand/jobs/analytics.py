@@ -1,19 +1,67 @@
-"""placeholder"""
+"""Catalog analytics that need more than a grouping: history, families, near copies,
+a rarity model and a bounded heavy-hitter summary of search terms."""
 
-def card_families(spark, tables_dir):
-    raise NotImplementedError("card_families")
+from __future__ import annotations
 
-def card_history_versions(spark, tables_dir):
-    raise NotImplementedError("card_history_versions")
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-def card_registry_upsert(spark, tables_dir):
-    raise NotImplementedError("card_registry_upsert")
+from deckhand.operators import cards as card_ops
+from deckhand.operators import history
+from deckhand.operators.families import connected_families
+from deckhand.operators.heavy_hitters import frequent_items
+from deckhand.operators.near_dups import near_duplicates
+from deckhand.operators.rarity_model import predict_rarity
+from deckhand.schemas import CONTENT_COLUMNS
+from deckhand.jobs.search_log import searches
+from deckhand.jobs.snapshots import snapshots
 
-def frequent_terms_sketch(spark, tables_dir):
-    raise NotImplementedError("frequent_terms_sketch")
 
-def near_duplicate_texts(spark, tables_dir):
-    raise NotImplementedError("near_duplicate_texts")
+def card_history_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One version per card and stretch of consecutive listed days with unchanged content."""
+    rows = card_ops.card_rows(snapshots(spark, tables_dir), CONTENT_COLUMNS)
+    v = history.history_versions(rows)
+    return v.select("id", "valid_from", "valid_to", *history.VERSION_COLUMNS, "is_current")
 
-def rarity_classifier(spark, tables_dir):
-    raise NotImplementedError("rarity_classifier")
+
+def card_registry_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every card ever listed with the fields of its last listed day and its listing span."""
+    rows = card_ops.card_rows(snapshots(spark, tables_dir), history.REGISTRY_COLUMNS)
+    return history.registry_view(history.registry(rows))
+
+
+def card_families(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cards linked through shared names or rules texts, grouped into connected families."""
+    snap = snapshots(spark, tables_dir).filter(F.col("id").isNotNull())
+    name_key = F.lower(F.trim(F.col("name")))
+    keys = snap.select(
+        "id",
+        F.explode(
+            F.array(
+                F.when(F.col("name").isNotNull() & (name_key != ""), F.concat(F.lit("n:"), name_key)),
+                F.when(F.col("text").isNotNull() & (F.col("text") != ""), F.concat(F.lit("t:"), F.col("text"))),
+            )
+        ).alias("key"),
+    )
+    members = keys.select("id", F.when(F.col("key").isNotNull(), F.col("key")).alias("key")).distinct()
+    return connected_families(members, "id", "key")
+
+
+def near_duplicate_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cards of the last day whose rules text nearly duplicates another card's (Jaccard >= 0.8)."""
+    cards = card_ops.last_day_cards(snapshots(spark, tables_dir), ["text"])
+    return near_duplicates(cards, "id", "text", threshold=0.8)
+
+
+def rarity_classifier(spark: SparkSession, tables_dir: str, seed: int = 11) -> DataFrame:
+    """Predict rarity for every card of the last day from its text, type, cost and colours."""
+    cards = card_ops.last_day_cards(
+        snapshots(spark, tables_dir), ["rarity", "text", "type", "manaCost", "cmc", "colors", "subtypes"]
+    )
+    return predict_rarity(cards, seed=seed)
+
+
+def frequent_terms_sketch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Heavy-hitter search terms per day from mergeable bounded-size summaries."""
+    s = searches(spark, tables_dir).filter(F.col("nterm") != "").select("day", F.col("nterm").alias("term"))
+    return frequent_items(s, "day", "term", support=0.01, error=0.001)
