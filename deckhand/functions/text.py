@@ -47,23 +47,16 @@ def matches_term(name: Column, term: Column) -> Column:
     return F.like(F.lower(name), F.lower(contains_pattern(term)))
 
 
-def split_words(c: Column) -> Column:
-    """Words of a text split on runs of white space, empty pieces removed."""
-    return F.filter(F.split(F.trim(c, " "), r"\s+"), lambda w: w != F.lit(""))
-
-
 def shingles(c: Column, width: int = 3) -> Column:
     """Distinct sets of `width` consecutive lower-cased words of a text.
 
-    Texts with fewer than `width` words give an empty array.
+    Words are split on white space; a null text or one with fewer than
+    `width` words gives an empty array.
     """
-    words = F.filter(F.split(F.lower(c), r"\s+"), lambda w: w != F.lit(""))
+    words = F.filter(F.split(F.lower(F.coalesce(c, F.lit(""))), r"\s+"), lambda w: w != F.lit(""))
     n = F.size(words)
-    starts = F.sequence(F.lit(0), F.greatest(n - width, F.lit(-1)))
-    grams = F.transform(
-        F.filter(starts, lambda i: i >= 0),
-        lambda i: F.array_join(F.slice(words, i + 1, width), " "),
-    )
+    starts = F.when(n >= width, F.sequence(F.lit(0), n - width)).otherwise(F.array().cast("array<int>"))
+    grams = F.transform(starts, lambda i: F.array_join(F.slice(words, i + 1, width), " "))
     return F.array_distinct(grams)
 
 
