@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from deckhand.session import ship_deckhand
+
 
 def _reduce(counts: pd.Series, k: int) -> pd.Series:
     """Misra-Gries reduction of a counter set to at most `k` counters."""
@@ -34,6 +36,7 @@ def frequent_items(df: DataFrame, group: str, item: str, support: float = 0.01,
     the estimate undercounts by less than `error * N`, every item at or above
     `support` is reported and none below `support - 2 * error` is.
     """
+    ship_deckhand(df.sparkSession)
     k = int(math.ceil(1.0 / error))
     gtype = df.schema[group].dataType
     summary_schema = T.StructType(

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from deckhand.functions.text import shingles
+from deckhand.session import ship_deckhand
 
 BANDS = 20
 ROWS = 5
@@ -49,6 +50,7 @@ def minhash(hashes: pd.Series) -> pd.Series:
 
 def near_duplicates(cards: DataFrame, id_col: str = "id", text_col: str = "text", threshold: float = 0.8) -> DataFrame:
     """`(id, partner, similarity)` for every id that has a partner at or above `threshold`."""
+    ship_deckhand(cards.sparkSession)
     sets = cards.select(F.col(id_col).alias("id"), F.array_sort(shingles(F.col(text_col))).alias("sh")).filter(
         F.size("sh") > 0
     )

@@ -78,3 +78,40 @@ def rename_path(spark: SparkSession, src: str, dst: str) -> bool:
     fs, p = _hadoop_path(spark, src)
     _, q = _hadoop_path(spark, dst)
     return bool(fs.rename(p, q))
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession, package_dir: str) -> None:
+    """Send a Python package to the executors once per session (like `--py-files`).
+
+    Jobs whose tasks run Python (pandas UDFs, the page source) import the
+    package on the executors; a cluster with the package installed does not
+    need this, a plain `spark-submit` of the sources does.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    key = (id(spark.sparkContext), os.path.abspath(package_dir))
+    if key in _SHIPPED:
+        return
+    base = os.path.dirname(os.path.abspath(package_dir))
+    name = os.path.basename(os.path.abspath(package_dir))
+    target = os.path.join(tempfile.mkdtemp(prefix="pyfiles-"), f"{name}.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
+        for folder, _, files in os.walk(os.path.join(base, name)):
+            for f in files:
+                if f.endswith((".py", ".sql")):
+                    full = os.path.join(folder, f)
+                    z.write(full, os.path.relpath(full, base))
+    spark.sparkContext.addPyFile(target)
+    _SHIPPED.add(key)
+
+
+def ship_deckhand(spark: SparkSession) -> None:
+    """Ship this library to the executors of a session."""
+    import os
+
+    ship_package(spark, os.path.dirname(os.path.abspath(__file__)))
