@@ -51,13 +51,14 @@ def shingles(c: Column, width: int = 3) -> Column:
     """Distinct sets of `width` consecutive lower-cased words of a text.
 
     Words are split on white space; a null text or one with fewer than
-    `width` words gives an empty array.
+    `width` words gives an empty array. The text is normalised to single
+    spaces once, and one regular expression with a lookahead then yields the
+    overlapping word runs, all inside generated code.
     """
-    words = F.filter(F.split(F.lower(F.coalesce(c, F.lit(""))), r"\s+"), lambda w: w != F.lit(""))
-    n = F.size(words)
-    starts = F.when(n >= width, F.sequence(F.lit(0), n - width)).otherwise(F.array().cast("array<int>"))
-    grams = F.transform(starts, lambda i: F.array_join(F.slice(words, i + 1, width), " "))
-    return F.array_distinct(grams)
+    t = F.regexp_replace(F.lower(F.coalesce(c, F.lit(""))), r"^\s+|\s+$", "")
+    t = F.regexp_replace(t, r"\s+", " ")
+    run = " ".join(["[^ ]+"] * width)
+    return F.array_distinct(F.regexp_extract_all(t, F.lit(f"(?<![^ ])(?=({run}))"), 1))
 
 
 def json_kind(raw_json: Column) -> Column:

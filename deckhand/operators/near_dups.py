@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from deckhand.functions.text import shingles
-from deckhand.session import ship_deckhand
+from deckhand.session import checkpoint, ship_deckhand
 
 BANDS = 20
 ROWS = 5
@@ -51,8 +51,11 @@ def minhash(hashes: pd.Series) -> pd.Series:
 def near_duplicates(cards: DataFrame, id_col: str = "id", text_col: str = "text", threshold: float = 0.8) -> DataFrame:
     """`(id, partner, similarity)` for every id that has a partner at or above `threshold`."""
     ship_deckhand(cards.sparkSession)
-    sets = cards.select(F.col(id_col).alias("id"), F.array_sort(shingles(F.col(text_col))).alias("sh")).filter(
-        F.size("sh") > 0
+    # Materialised once: every branch below (exact groups, signatures) reads it.
+    sets = checkpoint(
+        cards.select(F.col(id_col).alias("id"), F.array_sort(shingles(F.col(text_col))).alias("sh")).filter(
+            F.size("sh") > 0
+        )
     )
     groups = sets.groupBy("sh").agg(F.min("id").alias("m1"), F.count("*").alias("n"))
     second = (
@@ -73,7 +76,7 @@ def near_duplicates(cards: DataFrame, id_col: str = "id", text_col: str = "text"
 
     reps = groups.select(F.col("m1").alias("rep"), "sh", "n")
     hashed = reps.select("rep", "n", "sh", F.transform("sh", lambda s: F.xxhash64(s)).alias("h"))
-    signed = hashed.select("rep", "n", "sh", minhash("h").alias("sig"))
+    signed = checkpoint(hashed.select("rep", "n", "sh", minhash("h").alias("sig")))
     banded = signed.select(
         "rep",
         F.explode(
@@ -97,7 +100,7 @@ def near_duplicates(cards: DataFrame, id_col: str = "id", text_col: str = "text"
         .select(F.col("bmin").alias("a"), F.col("rep").alias("b"))
     )
     cand = pairs_small.unionByName(pairs_big).distinct()
-    sh = reps.select("rep", "sh", "n")
+    sh = signed.select("rep", "sh", "n")
     scored = (
         cand.join(sh.select(F.col("rep").alias("a"), F.col("sh").alias("sa"), F.col("n").alias("na")), "a")
         .join(sh.select(F.col("rep").alias("b"), F.col("sh").alias("sb"), F.col("n").alias("nb")), "b")

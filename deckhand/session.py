@@ -73,6 +73,29 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [str(s.getPath().toString()) for s in fs.listStatus(p) if s.isDirectory()]
 
 
+def write_small_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 file (a marker) through the Hadoop file system, replacing it."""
+    fs, p = _hadoop_path(spark, path)
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_small_file(spark: SparkSession, path: str) -> str | None:
+    """Contents of a small UTF-8 file, or None when it does not exist."""
+    fs, p = _hadoop_path(spark, path)
+    if not fs.exists(p):
+        return None
+    jvm = spark.sparkContext._jvm
+    stream = fs.open(p)
+    try:
+        return str(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
 def rename_path(spark: SparkSession, src: str, dst: str) -> bool:
     """Atomic rename on file systems that support it (HDFS, local)."""
     fs, p = _hadoop_path(spark, src)
