@@ -59,17 +59,3 @@ def shingles(c: Column, width: int = 3) -> Column:
     t = F.regexp_replace(t, r"\s+", " ")
     run = " ".join(["[^ ]+"] * width)
     return F.array_distinct(F.regexp_extract_all(t, F.lit(f"(?<![^ ])(?=({run}))"), 1))
-
-
-def json_kind(raw_json: Column) -> Column:
-    """JSON kind of a raw JSON value: string, number, boolean, array, object or null."""
-    first = F.substring(F.ltrim(raw_json), 1, 1)
-    return (
-        F.when(raw_json.isNull(), F.lit(None))
-        .when(first == '"', "string")
-        .when(first == "{", "object")
-        .when(first == "[", "array")
-        .when(first.isin("t", "f"), "boolean")
-        .when(first == "n", "null")
-        .otherwise("number")
-    )

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deckhand.functions.keys import as_date
-from deckhand.functions.text import json_kind
 from deckhand.operators.chains import walk_chains
 from deckhand.plans import daily
 from deckhand.schemas import CARD_FIELDS, PAGE_SCHEMA
@@ -19,9 +18,6 @@ from deckhand.sources import feed_log as fl
 # The first day of the recorded fetch log, the default day of the fetch jobs.
 FETCH_DAY = _dt.date(2026, 10, 31)
 
-# JSON kinds of a VARIANT value by the first word of its schema.
-_NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DECIMAL", "DOUBLE", "FLOAT")
-
 
 def feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "feed_pages")
@@ -39,7 +35,7 @@ def validate_page_bodies(spark: SparkSession, tables_dir: str, root: str | None
     (
         checked.filter(F.col("reason") != fl.REASON_OK)
         .select("fetch_id", "run_day", "start_url", "url", "status", "fetched_at", "reason", "body")
-        .repartition("run_day")
+        .transform(lambda df: storage.spread_by_day(df, ["run_day"], "fetch_id"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("run_day")

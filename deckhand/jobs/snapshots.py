@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from deckhand.functions.keys import as_date, day_dir, partition_date, with_day_keys
+from deckhand.functions.keys import as_date, partition_date, with_day_keys
 from deckhand.functions.text import JS_WHITESPACE
 from deckhand.operators import cards as ops
 from deckhand.operators.cleaning import has_value
@@ -91,8 +91,7 @@ def backfill_history(spark: SparkSession, tables_dir: str, fmt: str = "json", ro
     keyed = with_day_keys(snap).drop("day_path", "file_name")
     curated = ops.curated_rows(keyed, keep=PARTITION_KEYS)
     w = (
-        curated.select(*CURATED_COLUMNS, *PARTITION_KEYS)
-        .repartition(*PARTITION_KEYS)
+        storage.spread_by_day(curated.select(*CURATED_COLUMNS, *PARTITION_KEYS), PARTITION_KEYS)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITION_KEYS)
@@ -118,7 +117,7 @@ def publish_catalog_history(spark: SparkSession, snap: DataFrame, root: str, tab
     keyed = with_day_keys(snap).select(*CATALOG_COLUMNS, *PARTITION_KEYS)
     storage.create_catalog_table(spark, table, root)
     (
-        keyed.repartition(*PARTITION_KEYS)
+        storage.spread_by_day(keyed, PARTITION_KEYS)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITION_KEYS)
@@ -197,7 +196,7 @@ def imageless_cards(spark: SparkSession, tables_dir: str, root: str | None = Non
     )
     target = storage.zone(storage_root(spark, root), "quarantine/imageless")
     (
-        dropped.repartition("run_day")
+        storage.spread_by_day(dropped, ["run_day"])
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("run_day")

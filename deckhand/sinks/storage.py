@@ -56,6 +56,17 @@ CSV_READ_OPTIONS = {
 }
 
 
+# Writers per day partition in a partitioned write: a day with a large share of
+# the rows is spread over this many tasks instead of landing in one.
+WRITERS_PER_DAY = 16
+
+
+def spread_by_day(df: DataFrame, keys: list[str], salt_col: str | None = None) -> DataFrame:
+    """Shuffle rows so each day's rows go to a few tasks (few files per day, no hot task)."""
+    salt = F.pmod(F.xxhash64(*(F.col(c) for c in ([salt_col] if salt_col else df.columns))), F.lit(WRITERS_PER_DAY))
+    return df.repartition(*[F.col(k) for k in keys], salt)
+
+
 def zone(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 

@@ -6,7 +6,6 @@ import os
 import uuid
 
 import pytest
-from pyspark.sql import functions as F
 
 from deckhand.functions.keys import day_filter
 from deckhand.operators.serving import ServingWidthError
