@@ -29,14 +29,14 @@ RAW, CATALOG, CURATED, SERVING = "raw", "catalog", "curated", "serving"
 FORMATS = ("json", "parquet", "orc", "csv")
 
 # CSV settings that round-trip any string: RFC quoting with doubled quotes,
-# every value quoted, no white-space stripping, multi-line values, and a null
-# marker that differs from the empty string.
+# every value quoted, no white-space stripping, multi-line values, '' written
+# as "" and a null marker (a lone NUL character) that no card text carries.
 CSV_WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "quoteAll": "true",
-    "nullValue": "\\N",
+    "nullValue": "\u0000",
     "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -47,7 +47,7 @@ CSV_READ_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
-    "nullValue": "\\N",
+    "nullValue": "\u0000",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
