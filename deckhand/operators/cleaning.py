@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from deckhand.schemas import CURATED_COLUMNS
+from deckhand.schemas import CATALOG_COLUMNS, CURATED_COLUMNS
 
 
 def explode_records(df: DataFrame, col: str = "cards", alias: str = "card", keep: list[str] | None = None) -> DataFrame:
@@ -45,6 +45,11 @@ def project_cards(df: DataFrame) -> DataFrame:
     return df.select(*CURATED_COLUMNS)
 
 
+def project_catalog(df: DataFrame) -> DataFrame:
+    """The catalog's view of a card; nulls stay null and cards without an image stay."""
+    return df.select(*CATALOG_COLUMNS)
+
+
 def require_nonempty(df: DataFrame, col: str = "imageUrl") -> DataFrame:
     """Drop rows whose column is null or ''; white-space values stay."""
     return df.filter(has_value(F.col(col)))
@@ -82,11 +87,16 @@ def clean_cards(flat: DataFrame, keep: list[str] | None = None) -> DataFrame:
 
 
 def clean_pages(pages: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """The full chain on page rows with a `cards` array column."""
+    """The cleaning chain on page rows with a `cards` array column.
+
+    explode_records, flatten_struct, fill_strings, project_cards, join_array,
+    require_nonempty, in that order; `keep` names page columns to carry along.
+    """
     keep = keep or []
     flat = flatten_struct(explode_records(pages, "cards", "card", keep), "card")
-    flat = flat.select(*keep, *[F.col(c) for c in ("name", "subtypes", "text", "artist", "rarity", "imageUrl")])
-    return clean_cards(flat, keep)
+    filled = fill_strings(flat)
+    projected = filled.select(*keep, *CURATED_COLUMNS)
+    return require_nonempty(join_array(projected, "subtypes"), "imageUrl")
 
 
 def empty_like(spark, schema: T.StructType) -> DataFrame:

@@ -71,3 +71,18 @@ def test_cleaning_plan_is_narrow(curated):
     plan = curated._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_json_rows_keep_order_and_nulls(spark):
+    import json
+
+    from deckhand.operators.serving import to_json_rows, with_display_defaults
+
+    rows = spark.createDataFrame(
+        [("A", None, "t", "", "Rare", "u")], "name string, subtypes string, text string, artist string, rarity string, imageurl string"
+    )
+    payload = json.loads(to_json_rows(rows).first().json)
+    assert list(payload) == ["name", "subtypes", "text", "artist", "rarity", "imageurl"]
+    assert payload["subtypes"] is None and payload["artist"] == ""
+    shown = with_display_defaults(rows).first()
+    assert (shown.subtypes, shown.artist, shown.text, shown.name) == ("Keine Angabe", "Unbekannt", "t", "A")
