@@ -51,9 +51,7 @@ def _accepted_ok(log: DataFrame) -> DataFrame:
 
 def _accepted_bodies(log: DataFrame) -> DataFrame:
     """Bodies of usable accepted attempts, fetched by a join on fetch id."""
-    ids = _accepted_ok(log)
-    bodies = log.select("fetch_id", "body").dropDuplicates(["fetch_id"])
-    return ids.join(bodies, "fetch_id")
+    return fl.bodies_of(log, _accepted_ok(log))
 
 
 def explode_page_cards(spark: SparkSession, tables_dir: str) -> DataFrame:

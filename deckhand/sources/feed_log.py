@@ -93,6 +93,17 @@ def accepted_attempts(log: DataFrame) -> DataFrame:
     return picked.select("run_day", "url", "a.*")
 
 
+def bodies_of(log: DataFrame, picked: DataFrame) -> DataFrame:
+    """`picked` (with `fetch_id`) joined to the bodies of those attempts.
+
+    The small side holds one row per picked attempt, so the join does not move
+    the log's bodies (Spark broadcasts it when its measured size allows);
+    repeated log lines are dropped after the join, among picked pages only.
+    """
+    joined = picked.join(log.select("fetch_id", "body"), "fetch_id")
+    return joined.dropDuplicates(["fetch_id"])
+
+
 def chain_entries(log: DataFrame) -> DataFrame:
     """First page of each `(run_day, start_url)` chain.
 
