@@ -54,3 +54,27 @@ def day_filter(day) -> Column:
 def partition_date() -> Column:
     """The date encoded by the three partition columns."""
     return F.make_date("partition_year", "partition_month", "partition_day")
+
+
+_DAY_MICROS = 86_400_000_000
+_HOUR_MICROS = 3_600_000_000
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(_DAY_MICROS)).cast("int"))
+
+
+def utc_midnight_micros(day: Column) -> Column:
+    """Microseconds since the epoch at 00:00 UTC of a date."""
+    return F.unix_date(day).cast("long") * F.lit(_DAY_MICROS)
+
+
+def at_least_a_day_late(ts: Column, day: Column) -> Column:
+    """True when `ts` is at or after 00:00 UTC of the day after `day`."""
+    return F.unix_micros(ts) >= utc_midnight_micros(day) + F.lit(_DAY_MICROS)
+
+
+def whole_hours_after(ts: Column, day: Column) -> Column:
+    """Whole hours from 00:00 UTC of `day` to `ts`, rounded down."""
+    return F.floor((F.unix_micros(ts) - utc_midnight_micros(day)) / F.lit(_HOUR_MICROS)).cast("int")

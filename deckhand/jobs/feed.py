@@ -7,7 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deckhand.functions.keys import as_date
+from deckhand.functions.keys import as_date, at_least_a_day_late, whole_hours_after
 from deckhand.operators.chains import walk_chains
 from deckhand.plans import daily
 from deckhand.schemas import CARD_FIELDS, PAGE_SCHEMA
@@ -116,9 +116,8 @@ def fetch_attempt_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_fetches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Attempts that arrived a day or more after their run day."""
     log = fl.dedupe_fetch_log(feed(spark, tables_dir))
-    midnight = F.col("run_day").cast("timestamp")
-    late = log.filter(F.col("fetched_at") >= midnight + F.expr("INTERVAL 1 DAY"))
-    hours = F.floor((F.unix_micros("fetched_at") - F.unix_micros(midnight)) / F.lit(3_600_000_000)).cast("int")
+    late = log.filter(at_least_a_day_late(F.col("fetched_at"), F.col("run_day")))
+    hours = whole_hours_after(F.col("fetched_at"), F.col("run_day"))
     return late.select("fetch_id", "run_day", "url", "fetched_at", hours.alias("hours_late"))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from deckhand.functions.keys import utc_date
 from deckhand.functions.text import js_trim, normalize_term
 from deckhand.schemas import ROUTE_SEARCH
 from deckhand.session import read_table
@@ -18,7 +19,8 @@ def requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def with_day(df: DataFrame) -> DataFrame:
-    return df.withColumn("day", F.to_date("requested_at"))
+    """Add the UTC date of the request."""
+    return df.withColumn("day", utc_date(F.col("requested_at")))
 
 
 def searches(spark: SparkSession, tables_dir: str) -> DataFrame:

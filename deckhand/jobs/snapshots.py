@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from deckhand.functions.keys import as_date, partition_date, with_day_keys
+from deckhand.functions.keys import as_date, at_least_a_day_late, partition_date, whole_hours_after, with_day_keys
 from deckhand.functions.text import JS_WHITESPACE
 from deckhand.operators import cards as ops
 from deckhand.operators.cleaning import has_value
@@ -282,9 +282,8 @@ def late_landed_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Snapshot pages that arrived a day or more after their run day."""
     snap = snapshots(spark, tables_dir)
     pages = snap.groupBy("run_day", "page").agg(F.min("fetched_at").alias("arrived"), F.count("*").alias("rows"))
-    midnight = F.col("run_day").cast("timestamp")
-    late = pages.filter(F.col("arrived") >= midnight + F.expr("INTERVAL 1 DAY"))
-    hours = F.floor((F.unix_micros("arrived") - F.unix_micros(midnight)) / F.lit(3_600_000_000)).cast("int")
+    late = pages.filter(at_least_a_day_late(F.col("arrived"), F.col("run_day")))
+    hours = whole_hours_after(F.col("arrived"), F.col("run_day"))
     return late.select("run_day", "page", "arrived", hours.alias("hours_late"), "rows")
 
 

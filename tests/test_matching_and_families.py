@@ -15,7 +15,7 @@ from deckhand.operators.rarity_model import LABELS, predict_rarity
 
 
 def like_contains(name: str, term: str) -> bool:
-    """Reference matcher: `%term%` with %, _ and backslash escapes, as a regex."""
+    """Brute-force matcher: `%term%` with %, _ and backslash escapes, as a regex."""
     pat = "%" + term + "%"
     out, i = [], 0
     while i < len(pat):
