@@ -82,3 +82,19 @@ def test_approx_distinct_within_two_percent(spark, sf01):
     exact = snap.select("run_day", F.lower(F.trim("name")).alias("n")).filter("n is not null and n != ''").groupBy("run_day").agg(F.countDistinct("n").alias("c"))
     for r in exact.collect():
         assert abs(est[r.run_day] - r.c) <= 0.02 * r.c
+
+
+def test_stratified_sample_is_the_k_smallest_hashes(spark):
+    # Made-up strata: one holds most rows, one is null, one has a single row.
+    rows = [(f"id{i}", "big" if i % 10 else None) for i in range(5000)] + [("solo", "one")]
+    df = spark.createDataFrame(rows, "id string, rarity string")
+    got = stratified_sample(df, "rarity", "id", 0.01, 7).collect()
+    u = {r.id: r.u for r in df.select("id", F.pmod(F.xxhash64(F.lit(7), F.col("id")), F.lit(1 << 53)).alias("u")).collect()}
+    by = {}
+    for i, s in rows:
+        by.setdefault(s, []).append(i)
+    want = set()
+    for s, ids in by.items():
+        k = math.ceil(0.01 * len(ids))
+        want |= set(sorted(ids, key=lambda i: (u[i], i))[:k])
+    assert {r.id for r in got} == want and len(got) == len(want)
