@@ -163,3 +163,13 @@ def walk_chains(
         .select("run_day", "start_url", F.lit(0).alias("pages"), F.lit(MISSING).alias("ended"), F.lit(None).cast("string").alias("last_url"))
     )
     return steps, chains.unionByName(missing_heads)
+
+
+def cap_pages(pages: DataFrame, max_pages: int | None = 11, position: str = "page_no") -> DataFrame:
+    """Keep the first `max_pages` pages of every chain of already walked or landed pages.
+
+    `position` is the 1-based place of a page in its chain; `None` keeps all.
+    """
+    if max_pages is None:
+        return pages
+    return pages.filter(F.col(position) <= F.lit(int(max_pages)))

@@ -51,6 +51,13 @@ def conform_check(curated: DataFrame) -> bool:
     return lowered.filter(any_width_violation(lowered)).limit(1).count() > 0
 
 
+def _rename(url: str, old: str, new: str) -> str:
+    """Table rename statement; Derby spells it RENAME TABLE, most others ALTER TABLE ... RENAME TO."""
+    if url.startswith("jdbc:derby:"):
+        return f"RENAME TABLE {old} TO {new}"
+    return f"ALTER TABLE {old} RENAME TO {new}"
+
+
 def _swap(spark, url: str, props: dict, staging: str, table: str) -> None:
     """Rename staging to live in one transaction, keeping no window without a table."""
     jvm = spark.sparkContext._jvm
@@ -64,8 +71,8 @@ def _swap(spark, url: str, props: dict, staging: str, table: str) -> None:
         meta = conn.getMetaData()
         exists = meta.getTables(None, None, table.upper(), None).next() or meta.getTables(None, None, table, None).next()
         if exists:
-            st.executeUpdate(f"RENAME TABLE {table} TO {table}_previous")
-        st.executeUpdate(f"RENAME TABLE {staging} TO {table}")
+            st.executeUpdate(_rename(url, table, f"{table}_previous"))
+        st.executeUpdate(_rename(url, staging, table))
         if exists:
             st.executeUpdate(f"DROP TABLE {table}_previous")
         conn.commit()

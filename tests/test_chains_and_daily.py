@@ -115,3 +115,11 @@ def test_resume_after_any_stage(spark, root, stage):
     empty = spark.createDataFrame([], SCHEMA)
     resumed = daily.run_daily(spark, empty, root, DAY, resume=True, **kw)
     assert resumed.count() == 6
+
+
+def test_cap_pages_operator(spark):
+    from deckhand.operators.chains import cap_pages
+
+    pages = spark.createDataFrame([(f"s://a?page={i}", i) for i in range(1, 21)], "url string, page_no int")
+    assert cap_pages(pages).count() == 11
+    assert cap_pages(pages, None).count() == 20
