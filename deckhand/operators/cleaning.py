@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from deckhand.schemas import CATALOG_COLUMNS, CURATED_COLUMNS
 
@@ -98,6 +97,3 @@ def clean_pages(pages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     projected = filled.select(*keep, *CURATED_COLUMNS)
     return require_nonempty(join_array(projected, "subtypes"), "imageUrl")
 
-
-def empty_like(spark, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)

@@ -96,16 +96,6 @@ def read_small_file(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def rename_path(spark: SparkSession, src: str, dst: str) -> bool:
-    """Atomic rename on file systems that support it (HDFS, local)."""
-    fs, p = _hadoop_path(spark, src)
-    _, q = _hadoop_path(spark, dst)
-    return bool(fs.rename(p, q))
-
-
-_SHIPPED: set = set()
-
-
 def ship_package(spark: SparkSession, package_dir: str) -> None:
     """Send a Python package to the executors once per session (like `--py-files`).
 

@@ -37,11 +37,6 @@ def parsed_body(body: Column) -> Column:
     return F.try_parse_json(body)
 
 
-def is_json_object(body: Column) -> Column:
-    v = parsed_body(body)
-    return v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT")
-
-
 def cards_array(v: Column) -> Column:
     """The `cards` member as an array of VARIANT; null when absent, null or not an array."""
     return F.try_variant_get(v, "$.cards", "array<variant>")

@@ -18,9 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from deckhand.functions.text import normalize_term
 from deckhand.operators.cleaning import curated_exprs, has_value
-from deckhand.schemas import ROUTE_SEARCH
 from deckhand.sources import feed_log as fl
 
 
@@ -147,7 +145,3 @@ def search_counts(stream: DataFrame, out: str, checkpoint: str, once: bool = Tru
     )
     return _upsert_sink(out_df, out, checkpoint, once)
 
-
-def normalized_search_terms(stream: DataFrame) -> DataFrame:
-    """Search requests of a stream with their normalized term."""
-    return stream.filter(F.col("route") == ROUTE_SEARCH).withColumn("nterm", normalize_term(F.col("term")))

@@ -90,3 +90,13 @@ def test_catalog_registers_days_idempotently_and_prunes(spark, root):
     plan = one._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "partition_day" in plan
     assert os.path.isdir(os.path.join(root, "catalog", "partition_year=2025", "partition_month=1", "partition_day=5"))
+
+
+def test_read_serving_from_catalog_or_newest_version(spark, root):
+    table = "t_read_" + uuid.uuid4().hex[:6]
+    daily.refresh_serving(spark, rows(spark, [("One", "", "", "", "", "u")]), root, table=table)
+    daily.refresh_serving(spark, rows(spark, [("Two", "", "", "", "", "u")]), root, table=table)
+    assert [r.name for r in storage.read_serving(spark, root, table).collect()] == ["Two"]
+    # A new session knows no table yet: the newest complete version folder is read.
+    spark.sql(f"DROP TABLE {table}")
+    assert [r.name for r in storage.read_serving(spark, root, table).collect()] == ["Two"]
