@@ -1,7 +1,7 @@
 -- The first 11 pages of every chain; a loop repeats its pages.
 WITH RECURSIVE log AS (SELECT DISTINCT ON (fetch_id) * FROM feed_pages),
 acc AS (
-  SELECT * EXCLUDE (rn), status = 200 AND coalesce(json_valid(body), false) AND json_type(body) = 'OBJECT' AS ok FROM (
+  SELECT * EXCLUDE (rn), status = 200 AND coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END, false) AS ok FROM (
     SELECT *, row_number() OVER (PARTITION BY run_day, url ORDER BY fetched_at DESC, fetch_id DESC) AS rn FROM log)
   WHERE rn = 1),
 entries AS (
