@@ -96,15 +96,21 @@ def read_small_file(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+_SHIPPED: set = set()
+
+
 def ship_package(spark: SparkSession, package_dir: str) -> None:
     """Send a Python package to the executors once per session (like `--py-files`).
 
     Jobs whose tasks run Python (pandas UDFs, the page source) import the
     package on the executors; a cluster with the package installed does not
-    need this, a plain `spark-submit` of the sources does.
+    need this, a plain `spark-submit` of the sources does. The archive is
+    built in memory and stored under the storage root, named by its content,
+    so every executor fetches the same file and reruns reuse it.
     """
+    import hashlib
+    import io
     import os
-    import tempfile
     import zipfile
 
     key = (id(spark.sparkContext), os.path.abspath(package_dir))
@@ -112,13 +118,24 @@ def ship_package(spark: SparkSession, package_dir: str) -> None:
         return
     base = os.path.dirname(os.path.abspath(package_dir))
     name = os.path.basename(os.path.abspath(package_dir))
-    target = os.path.join(tempfile.mkdtemp(prefix="pyfiles-"), f"{name}.zip")
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
-        for folder, _, files in os.walk(os.path.join(base, name)):
-            for f in files:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+        for folder, _, files in sorted(os.walk(os.path.join(base, name))):
+            for f in sorted(files):
                 if f.endswith((".py", ".sql")):
                     full = os.path.join(folder, f)
-                    z.write(full, os.path.relpath(full, base))
+                    info = zipfile.ZipInfo(os.path.relpath(full, base), date_time=(1980, 1, 1, 0, 0, 0))
+                    with open(full, "rb") as fh:
+                        z.writestr(info, fh.read())
+    data = buf.getvalue()
+    target = f"{storage_root(spark)}/_pyfiles/{name}-{hashlib.sha1(data).hexdigest()[:16]}.zip"
+    if not path_exists(spark, target):
+        fs, p = _hadoop_path(spark, target)
+        out = fs.create(p, True)
+        try:
+            out.write(bytearray(data))
+        finally:
+            out.close()
     spark.sparkContext.addPyFile(target)
     _SHIPPED.add(key)
 
