@@ -35,6 +35,11 @@ END, LOOP, MISSING, FAILED, CAPPED = "end", "loop", "missing", "failed", "capped
 # Jump-table levels between two checkpoints.
 CHECKPOINT_EVERY = 4
 
+# Largest link table (pages of all walked days) that is broadcast to the
+# joins of the walk; about 200 bytes a page, so at most ~50 MB. Larger tables
+# are joined by shuffles.
+BROADCAST_PAGES = 250_000
+
 
 def link_table(accepted: DataFrame) -> DataFrame:
     """Successor of every accepted page, with how a walk ends there.
@@ -61,13 +66,17 @@ def _levels(bound: int) -> int:
     return max(1, math.ceil(math.log2(max(bound, 2))))
 
 
-def jump_tables(links: DataFrame, levels: int) -> list[DataFrame]:
-    """`J_0 .. J_{levels-1}`: the page `2^k` hops ahead, null when the walk ends sooner."""
+def jump_tables(links: DataFrame, levels: int, small: bool = False) -> list[DataFrame]:
+    """`J_0 .. J_{levels-1}`: the page `2^k` hops ahead, null when the walk ends sooner.
+
+    `small` says the table was counted below `BROADCAST_PAGES`, so one side of
+    each self-join is broadcast instead of both being shuffled.
+    """
     j = links.select("run_day", "url", F.col("succ").alias("jump"))
     tables = [j]
     for level in range(1, levels):
         a = j.alias("a")
-        b = j.alias("b")
+        b = (F.broadcast(j) if small else j).alias("b")
         nxt = a.join(
             b,
             (F.col("a.run_day") == F.col("b.run_day")) & (F.col("a.jump") == F.col("b.url")),
@@ -100,19 +109,24 @@ def walk_chains(
     if max_pages is None and not revisit_ends:
         raise ValueError("an uncapped walk must end at a revisit")
     links = link_table(accepted)
-    day_pages = links.groupBy("run_day").agg(F.count("*").alias("_n"))
+    day_pages = checkpoint(links.groupBy("run_day").agg(F.count("*").alias("_n")))
+    sizes = day_pages.agg(F.sum("_n").alias("total"), F.max("_n").alias("widest")).first()
+    small = (sizes["total"] or 0) <= BROADCAST_PAGES
     if max_pages is not None:
         bound = int(max_pages)
         day_bound = day_pages.select("run_day", F.lit(bound).alias("_bound"))
     else:
         # A walk that revisits nothing cannot be longer than its day's page count.
-        bound = day_pages.agg(F.max("_n")).first()[0] or 1
+        bound = sizes["widest"] or 1
         day_bound = day_pages.select("run_day", F.col("_n").alias("_bound"))
     levels = _levels(bound)
-    tables = jump_tables(links, levels)
+    tables = jump_tables(links, levels, small)
+
+    def side(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if small else df
 
-    heads = entries.join(links.select("run_day", "url"), ["run_day", "url"], "inner")
-    rows = heads.join(day_bound, "run_day").select(
+    heads = entries.join(side(links.select("run_day", "url")), ["run_day", "url"], "inner")
+    rows = heads.join(F.broadcast(day_bound), "run_day").select(
         "run_day", "start_url", "_bound", F.lit(0).alias("pos"), "url"
     )
     for k in reversed(range(levels)):
@@ -120,7 +134,7 @@ def walk_chains(
         # spawns the row 2^k positions later; one join and one generator per level.
         step = 1 << k
         jt = tables[k]
-        joined = rows.join(jt, ["run_day", "url"], "left")
+        joined = rows.join(side(jt), ["run_day", "url"], "left")
         spawn = F.col("jump").isNotNull() & (F.col("pos") + step < F.col("_bound"))
         pair = F.array(
             F.struct(F.col("pos").alias("pos"), F.col("url").alias("url")),
@@ -148,7 +162,7 @@ def walk_chains(
             F.countDistinct("url").alias("pages"),
             F.max_by("url", "position").alias("last_url"),
         )
-        .join(links.select("run_day", F.col("url").alias("last_url"), "succ", "stop"), ["run_day", "last_url"], "left")
+        .join(side(links.select("run_day", F.col("url").alias("last_url"), "succ", "stop")), ["run_day", "last_url"], "left")
     )
     ended = (
         F.when(F.col("stop").isNotNull(), F.col("stop"))

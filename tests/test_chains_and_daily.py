@@ -123,3 +123,14 @@ def test_cap_pages_operator(spark):
     pages = spark.createDataFrame([(f"s://a?page={i}", i) for i in range(1, 21)], "url string, page_no int")
     assert cap_pages(pages).count() == 11
     assert cap_pages(pages, None).count() == 20
+
+
+def test_walk_without_broadcast_gives_the_same_pages(spark, monkeypatch):
+    from deckhand.operators import chains
+
+    log = chain_log(spark, 9, loop_to=3)
+    small = walk(log, None, True), walk(log, 11, False)
+    monkeypatch.setattr(chains, "BROADCAST_PAGES", 0)
+    large = walk(log, None, True), walk(log, 11, False)
+    assert [s[0] for s in small] == [s[0] for s in large]
+    assert small[0][1].ended == large[0][1].ended == "loop"
