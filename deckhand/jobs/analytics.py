@@ -3,6 +3,8 @@ a rarity model and a bounded heavy-hitter summary of search terms."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,21 +15,46 @@ from deckhand.operators.heavy_hitters import frequent_items
 from deckhand.operators.near_dups import near_duplicates
 from deckhand.operators.rarity_model import predict_rarity
 from deckhand.schemas import CONTENT_COLUMNS
+from deckhand.session import storage_root
+from deckhand.sinks import keyed
 from deckhand.jobs.search_log import searches
 from deckhand.jobs.snapshots import snapshots
 
 
-def card_history_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One version per card and stretch of consecutive listed days with unchanged content."""
+def _store(spark: SparkSession, tables_dir: str, name: str, root: str | None) -> str:
+    """Folder of a keyed table kept for one input table folder."""
+    key = hashlib.sha1(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return f"{storage_root(spark, root)}/keyed/{name}/{key}"
+
+
+def card_history_versions(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """One version per card and stretch of consecutive listed days with unchanged content.
+
+    The version table is kept under the storage root; each call merges the run
+    days not merged yet (all of them on the first call) into it by card id,
+    closing and opening versions, and publishes the result as a new version.
+    """
+    base = _store(spark, tables_dir, "card_history", root)
     rows = card_ops.card_rows(snapshots(spark, tables_dir), CONTENT_COLUMNS)
-    v = history.history_versions(rows)
+    merged = history.merge_history_days(keyed.current(spark, base), rows)
+    v = keyed.publish(merged, base)
     return v.select("id", "valid_from", "valid_to", *history.VERSION_COLUMNS, "is_current")
 
 
-def card_registry_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every card ever listed with the fields of its last listed day and its listing span."""
+def card_registry_upsert(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Every card ever listed with the fields of its last listed day and its listing span.
+
+    The keyed registry is kept under the storage root; each call upserts the
+    snapshot's days into it by card id (days merged before change nothing) and
+    publishes the result as a new version.
+    """
+    base = _store(spark, tables_dir, "card_registry", root)
     rows = card_ops.card_rows(snapshots(spark, tables_dir), history.REGISTRY_COLUMNS)
-    return history.registry_view(history.registry(rows))
+    reg = keyed.current(spark, base)
+    if reg is not None:
+        merged_to = reg.agg(F.max(F.array_max("seen_days"))).first()[0]
+        rows = rows.filter(F.col("run_day") >= F.lit(merged_to))
+    return history.registry_view(keyed.publish(history.upsert_registry_days(reg, rows), base))
 
 
 def card_families(spark: SparkSession, tables_dir: str) -> DataFrame:

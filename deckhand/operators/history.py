@@ -82,6 +82,48 @@ def merge_history_day(history: DataFrame, day_cards: DataFrame, day) -> DataFram
     return merged.select("*", (F.col("valid_to") == d).alias("is_current"))
 
 
+def merge_history_days(history: DataFrame | None, day_cards: DataFrame, last_day=None) -> DataFrame:
+    """Merge any number of new run days into the version table in one pass.
+
+    Versions ending before the last merged day are closed and kept as they
+    are. Every version still open on the last merged day re-enters the window
+    as one seed row (keeping its `valid_from`) ahead of the new days' rows, so
+    one window per card id extends, closes or opens versions for all new days
+    at once; a single new day gives the same table as `merge_history_day`.
+    """
+    if history is None:
+        return history_versions(day_cards, last_day)
+    merged_to = history.agg(F.max("valid_to")).first()[0]
+    new = day_cards.filter(F.col("run_day") > F.lit(merged_to))
+    closed = history.filter(F.col("valid_to") < F.lit(merged_to)).drop("is_current")
+    seeds = history.filter(F.col("valid_to") == F.lit(merged_to)).select(
+        "id", F.col("valid_to").alias("run_day"), "valid_from", *CONTENT_COLUMNS
+    )
+    rows = seeds.unionByName(new.select("id", "run_day", F.lit(None).cast("date").alias("valid_from"), *CONTENT_COLUMNS))
+    w = Window.partitionBy("id").orderBy("run_day")
+    c = _content()
+    marked = rows.select(
+        "id", "run_day", "valid_from", c.alias("_c"),
+        F.lag("run_day").over(w).alias("_pd"),
+        F.lag(c).over(w).alias("_pc"),
+    )
+    opens = F.col("_pd").isNull() | (F.datediff("run_day", "_pd") != 1) | ~F.col("_c").eqNullSafe(F.col("_pc"))
+    numbered = marked.select(
+        "id", "run_day", "valid_from", "_c",
+        F.sum(opens.cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_v"),
+    )
+    versions = numbered.groupBy("id", "_v").agg(
+        F.coalesce(F.min("valid_from"), F.min("run_day")).alias("valid_from"),
+        F.max("run_day").alias("valid_to"),
+        F.min_by("_c", "run_day").alias("_c"),
+    )
+    reopened = versions.select("id", "valid_from", "valid_to", *[F.col(f"_c.{k}").alias(k) for k in CONTENT_COLUMNS])
+    out = closed.unionByName(reopened)
+    if last_day is None:
+        last_day = out.agg(F.max("valid_to")).first()[0]
+    return out.select("*", (F.col("valid_to") == F.lit(last_day)).alias("is_current"))
+
+
 # ------------------------------------------------------------------ registry
 
 
@@ -125,3 +167,23 @@ def upsert_registry_day(reg: DataFrame, day_cards: DataFrame, day) -> DataFrame:
         F.sort_array(F.array_union(F.coalesce("seen_days", F.array().cast("array<date>")), F.array("_d")))
     )
     return j.select("id", *cols, days.alias("seen_days"))
+
+
+def upsert_registry_days(reg: DataFrame | None, day_cards: DataFrame) -> DataFrame:
+    """Upsert any number of run days into the registry in one join by id; idempotent."""
+    fresh = registry(day_cards)
+    if reg is None:
+        return fresh
+    n = fresh.select("id", *[F.col(k).alias(f"_n_{k}") for k in REGISTRY_COLUMNS], F.col("seen_days").alias("_n_days"))
+    j = reg.join(n, "id", "full_outer")
+    newer = F.col("_n_days").isNotNull() & (
+        F.col("seen_days").isNull() | (F.array_max("_n_days") >= F.array_max("seen_days"))
+    )
+    cols = [F.when(newer, F.col(f"_n_{k}")).otherwise(F.col(k)).alias(k) for k in REGISTRY_COLUMNS]
+    days = F.sort_array(
+        F.array_union(
+            F.coalesce("seen_days", F.array().cast("array<date>")),
+            F.coalesce("_n_days", F.array().cast("array<date>")),
+        )
+    )
+    return j.select("id", *cols, days.alias("seen_days"))

@@ -98,3 +98,32 @@ def test_stratified_sample_is_the_k_smallest_hashes(spark):
         k = math.ceil(0.01 * len(ids))
         want |= set(sorted(ids, key=lambda i: (u[i], i))[:k])
     assert {r.id for r in got} == want and len(got) == len(want)
+
+
+def test_bulk_merges_equal_rebuild(spark, sf001):
+    rows = card_ops.card_rows(snapshots.snapshots(spark, sf001), CONTENT_COLUMNS)
+    days = sorted(r[0] for r in rows.select("run_day").distinct().collect())
+    cut = days[len(days) // 2]
+    first = history.merge_history_days(None, rows.filter(F.col("run_day") <= cut))
+    first = spark.createDataFrame(first.collect(), first.schema)
+    merged = history.merge_history_days(first, rows)
+    cols = ["id", "valid_from", "valid_to", "name", "rarity", "is_current"]
+    assert _key(merged.collect(), cols) == _key(history.history_versions(rows).collect(), cols)
+    reg_rows = card_ops.card_rows(snapshots.snapshots(spark, sf001), history.REGISTRY_COLUMNS)
+    part = history.upsert_registry_days(None, reg_rows.filter(F.col("run_day") <= cut))
+    part = spark.createDataFrame(part.collect(), part.schema)
+    again = history.upsert_registry_days(part, reg_rows.filter(F.col("run_day") >= cut))
+    rcols = ["id", "name", "imageUrl", "first_seen", "last_seen", "days_listed", "listed"]
+    assert _key(history.registry_view(again).collect(), rcols) == _key(history.registry_view(history.registry(reg_rows)).collect(), rcols)
+
+
+def test_keyed_jobs_are_stable_across_calls(spark, sf001, scratch):
+    import uuid
+
+    from deckhand.jobs import analytics
+
+    root = f"{scratch}/keyed-{uuid.uuid4().hex[:6]}"
+    for job in (analytics.card_history_versions, analytics.card_registry_upsert):
+        a = sorted(tuple(r) for r in job(spark, sf001, root=root).collect())
+        b = sorted(tuple(r) for r in job(spark, sf001, root=root).collect())
+        assert a == b and a
