@@ -98,3 +98,20 @@ def test_dedupe_snapshot_keys_and_copies(spark, odd_dir):
     """
     _, want = testing.duckdb_rows(sql, odd_dir)
     assert testing.same_rows(got, want), testing.diff(got, want)
+
+
+def test_quarantine_tables_hold_the_dropped_rows(spark, odd_dir, scratch):
+    import uuid
+
+    root = f"{scratch}/quarantine-{uuid.uuid4().hex[:6]}"
+    checked = feed.validate_page_bodies(spark, odd_dir, root=root).collect()
+    bad = {r.fetch_id for r in checked if r.reason != "ok"}
+    held = spark.read.parquet(f"{root}/quarantine/pages").collect()
+    assert {r.fetch_id for r in held} == bad and all(r.reason != "ok" for r in held)
+    assert {r.fetch_id: r.body for r in held} == {
+        r.fetch_id: r.body for r in feed.dedupe_fetch_log(spark, odd_dir).collect() if r.fetch_id in bad
+    }
+    dropped = snapshots.imageless_cards(spark, odd_dir, root=root).count()
+    raw = snapshots.snapshots(spark, odd_dir)
+    assert dropped == raw.filter("imageUrl IS NULL OR imageUrl = ''").count()
+    assert spark.read.parquet(f"{root}/quarantine/imageless").count() == dropped
