@@ -154,9 +154,12 @@ LOCATION '{location}'
 
 def create_catalog_table(spark: SparkSession, name: str, root: str) -> None:
     """Declare the external, day-partitioned catalog table if it is absent."""
+    location = zone(root, CATALOG)
     if spark.catalog.tableExists(name):
+        current = _table_location(spark, name)
+        if current is not None and current.rstrip("/").split(":", 1)[-1].lstrip("/") != location.rstrip("/").split(":", 1)[-1].lstrip("/"):
+            raise ValueError(f"table {name} is registered at {current}, not at {location}")
         return
-    location = zone(root, CATALOG)
     existed = path_exists(spark, location)
     spark.sql(CATALOG_DDL.format(name=name, location=location))
     if existed:
@@ -187,12 +190,17 @@ def _version_name() -> str:
     return f"v={int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
 
 
+def _table_location(spark: SparkSession, table: str) -> str | None:
+    loc = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").filter(F.col("col_name") == "Location").first()
+    return loc["data_type"] if loc is not None else None
+
+
 def current_serving_dir(spark: SparkSession, root: str, table: str) -> str | None:
     """Folder of the published serving version: the catalog's, else the newest complete one."""
     if spark.catalog.tableExists(table):
-        loc = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").filter(F.col("col_name") == "Location").first()
+        loc = _table_location(spark, table)
         if loc is not None:
-            return loc["data_type"]
+            return loc
     versions = sorted(
         d for d in list_dirs(spark, zone(zone(root, SERVING), table))
         if d.rstrip("/").rsplit("/", 1)[-1].startswith("v=") and path_exists(spark, d + "/_SUCCESS")

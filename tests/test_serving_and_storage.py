@@ -100,3 +100,32 @@ def test_read_serving_from_catalog_or_newest_version(spark, root):
     # A new session knows no table yet: the newest complete version folder is read.
     spark.sql(f"DROP TABLE {table}")
     assert [r.name for r in storage.read_serving(spark, root, table).collect()] == ["Two"]
+
+
+def test_catalog_range_read_prunes_partitions(spark, sf01):
+    from deckhand.jobs import snapshots
+
+    snapshots.backfill_history(spark, sf01)  # registers every day of the catalog
+    assert len(spark.sql("SHOW PARTITIONS card_catalog").collect()) >= 30
+    counts = snapshots.catalog_day_counts(spark, sf01)
+    assert counts.count() == 10
+    # Only the folders of the ten days in range are listed for the scan.
+    days = {f.split("partition_day=")[1].split("/")[0] for f in counts.inputFiles()}
+    assert days == {str(d) for d in range(10, 20)}
+
+
+def test_empty_day_curates_to_an_empty_typed_snapshot(spark, sf01, root):
+    from deckhand.jobs import snapshots
+
+    out = snapshots.clean_day(spark, sf01, day="1999-01-01", root=root)
+    assert out.count() == 0
+    assert out.columns == ["name", "subtypes", "text", "artist", "rarity", "imageUrl"]
+    assert all(f.dataType.simpleString() == "string" for f in out.schema.fields)
+
+
+def test_catalog_table_refuses_another_root(spark, root):
+    table = "cat_roots_" + uuid.uuid4().hex[:6]
+    storage.create_catalog_table(spark, table, root + "/a")
+    storage.create_catalog_table(spark, table, root + "/a")
+    with pytest.raises(ValueError):
+        storage.create_catalog_table(spark, table, root + "/b")
