@@ -71,39 +71,41 @@ def new_clients_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 def client_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Sessions per client: requests separated by more than `gap_seconds` start a new session.
 
-    Sessions are first cut within each client's UTC day, so one very active
-    client is spread over many tasks; the per-day pieces, far fewer than the
-    requests, are then chained across midnight per client, and every request
-    is tagged with its session start before the final aggregation.
+    Sessions are first cut within each client's hour (UTC), so one very
+    active client is spread over many tasks; the per-hour pieces, at most 24
+    per client and day, are then chained across hour boundaries per client,
+    and every request is tagged with its session start before the final
+    aggregation.
     """
-    reqs = with_day(requests(spark, tables_dir)).select(
-        "request_id", "client_id", "day", "requested_at", "route",
+    hour = F.floor(F.unix_micros("requested_at") / F.lit(3_600_000_000))
+    reqs = requests(spark, tables_dir).select(
+        "request_id", "client_id", hour.alias("hour"), "requested_at", "route",
         F.when(F.col("route") == ROUTE_SEARCH, F.nullif(normalize_term(F.col("term")), F.lit(""))).alias("nterm"),
     )
     ts = F.unix_micros("requested_at")
     gap = F.lit(gap_seconds * 1_000_000)
-    w = Window.partitionBy("client_id", "day").orderBy("requested_at", "request_id")
+    w = Window.partitionBy("client_id", "hour").orderBy("requested_at", "request_id")
     local = reqs.select(
         "*",
         F.sum((F.coalesce(ts - F.lag(ts).over(w), gap + 1) > gap).cast("int"))
         .over(w.rowsBetween(Window.unboundedPreceding, 0))
         .alias("piece"),
     )
-    pieces = local.groupBy("client_id", "day", "piece").agg(
+    pieces = local.groupBy("client_id", "hour", "piece").agg(
         F.min("requested_at").alias("p_start"), F.max("requested_at").alias("p_end")
     )
     wp = Window.partitionBy("client_id").orderBy("p_start")
     pstart = F.unix_micros("p_start")
     prev_end = F.lag(F.unix_micros("p_end")).over(wp)
     chained = pieces.select(
-        "client_id", "day", "piece", "p_start",
+        "client_id", "hour", "piece", "p_start",
         F.sum((F.coalesce(pstart - prev_end, gap + 1) > gap).cast("int"))
         .over(wp.rowsBetween(Window.unboundedPreceding, 0))
         .alias("session"),
     )
     starts = chained.groupBy("client_id", "session").agg(F.min("p_start").alias("session_start"))
-    tags = chained.join(starts, ["client_id", "session"]).select("client_id", "day", "piece", "session_start")
-    tagged = local.join(tags, ["client_id", "day", "piece"])
+    tags = chained.join(starts, ["client_id", "session"]).select("client_id", "hour", "piece", "session_start")
+    tagged = local.join(tags, ["client_id", "hour", "piece"])
     return tagged.groupBy("client_id", "session_start").agg(
         F.max("requested_at").alias("session_end"),
         F.count("*").alias("requests"),
