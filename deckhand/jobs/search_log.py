@@ -11,6 +11,8 @@ from deckhand.schemas import ROUTE_SEARCH
 from deckhand.session import read_table
 
 SESSION_GAP_SECONDS = 30 * 60
+# Hash slices of a day's terms ranked separately before the day's final top-k.
+TOP_SLICES = 64
 
 
 def requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,8 +122,18 @@ def top_search_terms(spark: SparkSession, tables_dir: str, top: int = 10) -> Dat
     counts = s.groupBy("day", F.col("nterm").alias("term")).agg(
         F.count("*").alias("requests"), F.countDistinct("client_id").alias("clients")
     )
-    w = Window.partitionBy("day").orderBy(F.desc("requests"), F.asc("term"))
-    ranked = counts.select("*", F.row_number().over(w).cast("int").alias("rank")).filter(F.col("rank") <= top)
+    # Two-level top-k: the best `top` of every (day, term-hash slice) first, so no day's
+    # distinct terms are ranked in one task; the day's best are among those.
+    order = [F.desc("requests"), F.asc("term")]
+    salt = F.pmod(F.xxhash64("term"), F.lit(TOP_SLICES))
+    local = Window.partitionBy("day", "_slice").orderBy(*order)
+    short = (
+        counts.select("*", salt.alias("_slice"))
+        .select("*", F.row_number().over(local).alias("_r"))
+        .filter(F.col("_r") <= top)
+    )
+    w = Window.partitionBy("day").orderBy(*order)
+    ranked = short.select("*", F.row_number().over(w).cast("int").alias("rank")).filter(F.col("rank") <= top)
     return ranked.select("day", "rank", "term", "requests", "clients")
 
 
