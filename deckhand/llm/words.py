@@ -1,7 +1,7 @@
 """Words of a text column as NumPy arrays, for tasks that hash every word of whole texts.
 
 A word is a run of bytes other than the ASCII white space characters
-(0x20, 0x09-0x0D). Hashes treat A-Z like a-z and leave every other byte as
+(0x20, 0x09-0x0D), unless a caller names other breaks. Hashes treat A-Z like a-z and leave every other byte as
 it is, so they equal the hashes of the lower-cased text without building it.
 Work goes through blocks of about `BLOCK_BYTES`; a text is never cut, only a
 text longer than that makes its block larger.
@@ -17,8 +17,10 @@ import pyarrow as pa
 
 BLOCK_BYTES = 1 << 21
 _PIECE = 1 << 20
-_SPACE = np.zeros(256, bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+# Bytes that end a word: white space, or anything but letters and digits (all non-ASCII bytes count as letters).
+SPACES = np.zeros(256, bool)
+SPACES[[0x20, *range(0x09, 0x0E)]] = True
+NOT_ALPHANUMERIC = np.array([c < 128 and not chr(c).isalnum() for c in range(256)])
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -81,8 +83,8 @@ class Block(NamedTuple):
         return span_hashes(self.data, self.start, self.end)
 
 
-def word_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[Block]:
-    """The words of every text of a column; a null text has none."""
+def word_blocks(texts: pa.Array, breaks: np.ndarray = SPACES, block_bytes: int = BLOCK_BYTES) -> Iterator[Block]:
+    """The words of every text of a column, as `breaks` parts them; a null text has none."""
     texts = texts.cast(pa.large_string()).fill_null("")
     if not len(texts):
         return
@@ -93,7 +95,7 @@ def word_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[Blo
     while lo < len(texts):
         hi = max(lo + 1, int(np.searchsorted(offsets, offsets[lo] + block_bytes, "right")) - 1)
         data, edges = values[offsets[lo] : offsets[hi]], offsets[lo : hi + 1] - offsets[lo]
-        solid = ~_SPACE[data]
+        solid = ~breaks[data]
         begins, ends = solid.copy(), solid.copy()
         begins[1:] &= ~solid[:-1]
         ends[:-1] &= ~solid[1:]
