@@ -15,10 +15,12 @@ linked. Candidates come from an inverted join over MinHash signatures:
    A pair that agrees on `MATCHES` values still meets in one of the others, so
    no pair is lost, while passages that many documents share are never merged.
 4. Each remaining list links its nodes to its most central node, not to each
-   other. Nodes that this leaves in different components are compared in
-   later passes, the last of which takes every such pair of a list.
+   other, so a large group of copies costs one comparison per copy.
 5. A pair stays if its signatures agree on `MATCHES` values and the full
    shingle sets, compared exactly, are alike enough.
+6. Lists whose nodes are still in different components may hide further links.
+   For these nodes the same skipping is done on the shingles themselves, rarest
+   first, where it is exact, and only pairs across components are compared.
 
 Words and shingles are compared by 64-bit hashes, sets by 128-bit digests.
 """
@@ -41,7 +43,6 @@ SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 COORDINATES = 64
 MATCHES = 36
-STAR_PASSES = 2
 
 _FACTORS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 _SHIFTS = mix(np.arange(1001, COORDINATES + 1001, dtype=np.uint64))
@@ -68,8 +69,14 @@ def _digest(shingles: np.ndarray) -> bytes:
     return hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
 
 
+def _lists(rows: list[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
+    values = np.concatenate(rows).view(np.int64) if rows else np.zeros(0, np.int64)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(values))
+
+
 _SKETCH = T.StructType().add("n_shingles", "long").add("node", "binary").add("signature", T.ArrayType(T.LongType()))
-_FULL_SET = T.StructType().add("node", "binary").add("shingles", "binary")
+_FULL_SET = T.StructType().add("node", "binary").add("shingles", T.ArrayType(T.LongType()))
 
 
 @F.arrow_udf(_SKETCH)
@@ -79,28 +86,22 @@ def _sketch(texts: pa.Array) -> pa.Array:
         sizes.append(len(s))
         nodes.append(_digest(s) if len(s) else None)
         signatures.append(_signature(s) if len(s) else np.zeros(0, np.int64))
-    ends = np.cumsum([0, *map(len, signatures)], dtype=np.int32)
-    values = pa.array(np.concatenate(signatures) if signatures else np.zeros(0, np.int64))
     return pa.StructArray.from_arrays(
-        [pa.array(sizes, pa.int64()), pa.array(nodes, pa.binary()), pa.ListArray.from_arrays(pa.array(ends), values)],
-        ["n_shingles", "node", "signature"],
+        [pa.array(sizes, pa.int64()), pa.array(nodes, pa.binary()), _lists(signatures)], ["n_shingles", "node", "signature"]
     )
 
 
 @F.arrow_udf(_FULL_SET)
 def _full_set(texts: pa.Array) -> pa.Array:
     sets = list(_shingle_sets(texts))
-    return pa.StructArray.from_arrays(
-        [pa.array([_digest(s) for s in sets], pa.binary()), pa.array([s.tobytes() for s in sets], pa.binary())],
-        ["node", "shingles"],
-    )
+    return pa.StructArray.from_arrays([pa.array([_digest(s) for s in sets], pa.binary()), _lists(sets)], ["node", "shingles"])
 
 
 @F.arrow_udf(T.BooleanType())
 def _alike(a: pa.Array, b: pa.Array) -> pa.Array:
     out = []
     for x, y in zip(a, b):
-        x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
+        x, y = x.values.to_numpy(), y.values.to_numpy()
         common = len(np.intersect1d(x, y, assume_unique=True))
         out.append(100 * common >= SIMILARITY_PERCENT * (len(x) + len(y) - common))
     return pa.array(out, pa.bool_())
@@ -143,8 +144,36 @@ def _open_lists(postings: DataFrame, labels: DataFrame) -> DataFrame:
     return labelled.join(spread.select("token"), "token")
 
 
-def _ordered(a: Column, b: Column) -> list[Column]:
-    return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
+def _hub_pairs(lists: DataFrame, order: Column) -> DataFrame:
+    """Pairs of each list's first node, by `order`, with those of its nodes that are in other components."""
+    hubs = lists.groupBy("token").agg(F.max(F.struct(order.alias("order"), "node", "label")).alias("hub"))
+    met = lists.join(hubs, "token").filter(F.col("label") != F.col("hub.label"))
+    return met.select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b")).distinct()
+
+
+def _remaining_pairs(lists: DataFrame, full: DataFrame) -> DataFrame:
+    """All pairs of nodes in different components of `lists` that can still be alike enough.
+
+    Alike sets of m and n shingles share at least `least(m, n)` of them. With the
+    shingles of every set in one order, rarest first, such a pair meets at a
+    shingle after which both sets have that many left, itself included.
+    """
+    least = lambda m, n: F.ceil((m + n) * SIMILARITY_PERCENT / (100 + SIMILARITY_PERCENT))
+    nodes = lists.select("node", "label").distinct().join(full, "node")
+    each = nodes.select("node", "label", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    # The component with most nodes of a shingle needs no comparison within itself.
+    most = each.groupBy("shingle", "label").agg(F.count("*").alias("k")).groupBy("shingle")
+    known = most.agg(F.sum("k").alias("length"), F.max_by("label", "k").alias("main"), F.count("*").alias("labels"))
+    shared = each.join(known.filter("length > 1"), "shingle").groupBy("node", "label", "n")
+    ordered = shared.agg(F.sort_array(F.collect_list(F.struct("length", "shingle", "main", "labels"))).alias("s"))
+    placed = ordered.select("node", "label", "n", F.size("s").alias("shared"), F.posexplode("s").alias("at", "s"))
+    # Shingles that no other set has come first.
+    left = placed.select("node", "label", "n", (F.col("shared") - F.col("at")).alias("left"), "s.*")
+    left = checkpoint(left.filter((F.col("labels") > 1) & (F.col("left") * 100 >= F.col("n") * SIMILARITY_PERCENT)))
+    x, y = left.filter("label != main").alias("x"), left.alias("y")
+    enough = F.least("x.left", "y.left") >= least(F.col("x.n"), F.col("y.n"))
+    met = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.label") != F.col("y.label")) & enough)
+    return met.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -172,23 +201,17 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     sets = texts.select(_full_set("text").alias("s")).select("s.*").groupBy("node").agg(F.first("shingles").alias("shingles"))
     full = checkpoint(wanted.select("node", "signature").join(sets, "node"))
 
-    links, labels, open_lists = None, members.withColumn("label", F.col("v")), postings.withColumn("label", F.col("node"))
-    for step in range(STAR_PASSES + 1):
-        if step < STAR_PASSES:
-            order = F.struct(F.col("weight") if step == 0 else F.xxhash64("node"), "node", "label")
-            hubs = open_lists.groupBy("token").agg(F.max(order).alias("hub"))
-            met = open_lists.join(hubs, "token").filter(F.col("label") != F.col("hub.label"))
-            pairs = met.select(*_ordered(F.col("node"), F.col("hub.node")))
-        else:
-            other = open_lists.select("token", F.col("node").alias("n2"), F.col("label").alias("l2"))
-            met = open_lists.join(other, "token").filter((F.col("label") != F.col("l2")) & (F.col("node") < F.col("n2")))
-            pairs = met.select(F.col("node").alias("a"), F.col("n2").alias("b"))
-        found = _both_ways(checkpoint(_links(pairs.distinct(), full)))
+    links = None
+    labels = members.withColumn("label", F.col("v"))
+    lists = postings.withColumn("label", F.col("node"))
+    for order in (F.col("weight"), F.xxhash64("node"), None):
+        pairs = _remaining_pairs(lists, full) if order is None else _hub_pairs(lists, order)
+        found = _both_ways(checkpoint(_links(pairs, full)))
         links = found if links is None else links.unionByName(found)
         labels = connected_labels(members, links)
-        if step < STAR_PASSES:
-            open_lists = checkpoint(_open_lists(postings, labels))
-            if open_lists.isEmpty():
+        if order is not None:
+            lists = checkpoint(_open_lists(postings, labels))
+            if lists.isEmpty():
                 break
 
     named = nodes.select("node", "first_id").join(labels, F.col("node") == F.col("v"), "left")
