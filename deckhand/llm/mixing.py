@@ -87,9 +87,10 @@ def mix_sources(
     `mix_target` tell the words of the document's source and those wanted from
     it. The same documents and seed give the same mix. Rows that repeat both id
     and text are taken or left together. Documents without words are taken
-    like others and change no sum.
+    like others and change no sum. Columns of these names in `docs` are replaced.
     """
     place = F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col))
+    docs = docs.drop("mix_source_size", "mix_target", "mix_copies")
     key = _source_key(F.col(source_col))
     rows = checkpoint(docs.select(key.alias("key"), word_count(F.col(text_col)).alias("words"), place.alias("place")))
     rows = rows.withColumn("bin", F.shiftright("place", 64 - HASH_BITS))

@@ -125,8 +125,10 @@ def label_posteriors(votes: np.ndarray, annotated: np.ndarray, prior: float, rou
     for _ in range(rounds):
         totals = np.array([1 - p, p])
         rates = (totals @ votes + [[0.1]] * 2) / (totals.sum(axis=1, keepdims=True) + 1)
-        rest = votes - np.outer(1 - p, rates[0]) - np.outer(p, rates[1])
-        scale = np.sqrt((rest**2).sum(axis=0)) + 1e-9
+        rest = votes.copy()
+        for side in (p > 0.5, p <= 0.5):
+            rest[side] -= votes[side].sum(axis=0) / max(1, side.sum())
+        scale = np.sqrt((rest**2).sum(axis=0)) + 0.1
         together = np.clip((rest.T @ rest) / np.outer(scale, scale), 0, 1) ** 2
         np.fill_diagonal(together, 1)
         evidence = np.log(rates[1] / rates[0]) / together.sum(axis=0)
@@ -138,7 +140,7 @@ def label_posteriors(votes: np.ndarray, annotated: np.ndarray, prior: float, rou
     return p
 
 
-def fit_linear(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float = 1.0, rounds: int = 15) -> np.ndarray:
+def fit_linear(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float = 0.1, rounds: int = 15) -> np.ndarray:
     """Weights, the bias last, of a logistic regression on soft labels (Newton's method)."""
     x = np.hstack([x, np.ones((len(x), 1))])
     w = np.zeros(x.shape[1])
