@@ -38,9 +38,12 @@ def canonical_text(text: Column) -> Column:
 
 
 def licence_digest(text: Column) -> Column:
-    """Digest of the canonical form; null for a text without letters or digits."""
-    canonical = canonical_text(text)
-    return F.sha2(F.when(canonical != "", canonical), 256)
+    """Digest of the canonical form; a null text counts as an empty one.
+
+    It is never null, which spares the join a filter that would bring every
+    text into canonical form a second time.
+    """
+    return F.coalesce(F.sha2(canonical_text(F.coalesce(text, F.lit(""))), 256), F.lit(""))
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
@@ -55,7 +58,8 @@ def find_licences(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", tex
     Null, empty and blank texts match nothing. Rows that repeat an id each give
     their own matches; two known licences with one canonical form both match.
     """
-    digests = known.select("licence", licence_digest(F.col("text")).alias("digest")).filter("digest is not null").distinct()
+    named = known.filter(canonical_text(F.col("text")) != "")
+    digests = named.select("licence", licence_digest(F.col("text")).alias("digest")).distinct()
     text = F.col(text_col)
     lines = docs.select(F.col(id_col), F.posexplode(F.split(text, "\n")).alias("line", "part"))
     lines = lines.select(id_col, (F.col("line") + 1).alias("line"), licence_digest(F.col("part")).alias("digest"))
