@@ -15,7 +15,7 @@ from deckhand.operators.heavy_hitters import frequent_items
 from deckhand.operators.near_dups import near_duplicates
 from deckhand.operators.rarity_model import predict_rarity
 from deckhand.schemas import CONTENT_COLUMNS
-from deckhand.session import storage_root
+from deckhand.session import checkpoint, storage_root
 from deckhand.sinks import keyed
 from deckhand.jobs.search_log import searches
 from deckhand.jobs.snapshots import snapshots
@@ -30,31 +30,54 @@ def _store(spark: SparkSession, tables_dir: str, name: str, root: str | None) ->
 def card_history_versions(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """One version per card and stretch of consecutive listed days with unchanged content.
 
-    The version table is kept under the storage root; each call merges the run
-    days not merged yet (all of them on the first call) into it by card id,
-    closing and opening versions, and publishes the result as a new version.
+    The version table is kept under the storage root. Each call finds the run
+    days whose rows are new or differ from those merged before, late rows
+    included, rebuilds the cards listed on them, and publishes the result as a
+    new version.
     """
     base = _store(spark, tables_dir, "card_history", root)
-    rows = card_ops.card_rows(snapshots(spark, tables_dir), CONTENT_COLUMNS)
-    merged = history.merge_history_days(keyed.current(spark, base), rows)
+    snap = snapshots(spark, tables_dir)
+    rows = card_ops.card_rows(snap, CONTENT_COLUMNS)
+    last_day = snap.agg(F.max("run_day")).first()[0]
+    marks = checkpoint(history.day_marks(rows))
+    old = keyed.current(spark, base)
+    if old is None:
+        merged = history.history_versions(rows, last_day)
+    else:
+        days = history.changed_days(keyed.current(spark, f"{base}-days"), marks)
+        listed = old.join(F.broadcast(days), F.col("run_day").between(F.col("valid_from"), F.col("valid_to")), "left_semi")
+        touched = checkpoint(rows.join(days, "run_day", "left_semi").select("id").union(listed.select("id")).distinct())
+        rebuilt = history.history_versions(rows.join(touched, "id", "left_semi"), last_day)
+        kept = old.join(touched, "id", "left_anti").withColumn("is_current", F.col("valid_to") == F.lit(last_day))
+        merged = kept.unionByName(rebuilt)
     v = keyed.publish(merged, base)
+    keyed.publish(marks, f"{base}-days")
     return v.select("id", "valid_from", "valid_to", *history.VERSION_COLUMNS, "is_current")
 
 
 def card_registry_upsert(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Every card ever listed with the fields of its last listed day and its listing span.
 
-    The keyed registry is kept under the storage root; each call upserts the
-    snapshot's days into it by card id (days merged before change nothing) and
-    publishes the result as a new version.
+    The keyed registry is kept under the storage root. Each call rebuilds the
+    cards listed on run days whose rows are new or differ from those merged
+    before, late rows included, and publishes the result as a new version.
     """
     base = _store(spark, tables_dir, "card_registry", root)
-    rows = card_ops.card_rows(snapshots(spark, tables_dir), history.REGISTRY_COLUMNS)
-    reg = keyed.current(spark, base)
-    if reg is not None:
-        merged_to = reg.agg(F.max(F.array_max("seen_days"))).first()[0]
-        rows = rows.filter(F.col("run_day") >= F.lit(merged_to))
-    return history.registry_view(keyed.publish(history.upsert_registry_days(reg, rows), base))
+    snap = snapshots(spark, tables_dir)
+    rows = card_ops.card_rows(snap, history.REGISTRY_COLUMNS)
+    marks = checkpoint(history.day_marks(rows))
+    merged = old = keyed.current(spark, base)
+    if old is None:
+        merged = history.registry(rows)
+    else:
+        days = history.changed_days(keyed.current(spark, f"{base}-days"), marks)
+        listed = old.select("id", F.explode("seen_days").alias("run_day")).join(days, "run_day", "left_semi")
+        touched = checkpoint(rows.join(days, "run_day", "left_semi").select("id").union(listed.select("id")).distinct())
+        rebuilt = history.registry(rows.join(touched, "id", "left_semi"))
+        merged = old.join(touched, "id", "left_anti").unionByName(rebuilt)
+    published = keyed.publish(merged, base)
+    keyed.publish(marks, f"{base}-days")
+    return history.registry_view(published, snap.agg(F.max("run_day")).first()[0])
 
 
 def card_families(spark: SparkSession, tables_dir: str) -> DataFrame:

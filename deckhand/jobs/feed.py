@@ -35,7 +35,7 @@ def validate_page_bodies(spark: SparkSession, tables_dir: str, root: str | None
     (
         checked.filter(F.col("reason") != fl.REASON_OK)
         .select("fetch_id", "run_day", "start_url", "url", "status", "fetched_at", "reason", "body")
-        .transform(lambda df: storage.spread_by_day(df, ["run_day"], "fetch_id"))
+        .transform(lambda df: storage.spread_by_day(df, ["run_day"]))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("run_day")

@@ -28,7 +28,7 @@ from deckhand.operators.serving import (
 from deckhand.plans import daily
 from deckhand.schemas import CATALOG_COLUMNS, CURATED_COLUMNS, PARTITION_KEYS, STANDARD_RARITIES
 from deckhand.session import read_table, storage_root
-from deckhand.sinks import storage
+from deckhand.sinks import keyed, storage
 
 # Days the demo catalog's jobs default to: the last day of the card history,
 # a past day to replay and a ten-day window of the catalog.
@@ -114,10 +114,10 @@ def backfill_history(spark: SparkSession, tables_dir: str, fmt: str = "json", ro
 
 def publish_catalog_history(spark: SparkSession, snap: DataFrame, root: str, table: str = daily.CATALOG_TABLE) -> None:
     """Write every day's catalog rows in one partitioned job and register all partitions."""
-    keyed = with_day_keys(snap).select(*CATALOG_COLUMNS, *PARTITION_KEYS)
+    rows = with_day_keys(snap).select(*CATALOG_COLUMNS, *PARTITION_KEYS)
     storage.create_catalog_table(spark, table, root)
     (
-        storage.spread_by_day(keyed, PARTITION_KEYS)
+        storage.spread_by_day(rows, PARTITION_KEYS)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITION_KEYS)
@@ -134,7 +134,10 @@ def catalog_day_counts(
     r = storage_root(spark, root)
     lo, hi = F.lit(as_date(start)), F.lit(as_date(end))
     # Make sure the days of the range are published (a daily run normally has).
-    publish_catalog_history(spark, snapshots(spark, tables_dir).filter(F.col("run_day").between(lo, hi)), r)
+    in_snapshots = snapshots(spark, tables_dir).filter(F.col("run_day").between(lo, hi))
+    publish_catalog_history(spark, in_snapshots, r)
+    days = [row.run_day for row in in_snapshots.select("run_day").distinct().collect()]
+    storage.drop_missing_days(spark, daily.CATALOG_TABLE, days, as_date(start), as_date(end))
     cat = spark.table(daily.CATALOG_TABLE)
     in_range = cat.filter(partition_date().between(lo, hi))
     return in_range.groupBy(*PARTITION_KEYS).agg(
@@ -194,15 +197,9 @@ def imageless_cards(spark: SparkSession, tables_dir: str, root: str | None = Non
         "run_day", "page", "pos", "id", "name",
         F.when(img.isNull(), F.lit("null")).otherwise(F.lit("empty")).alias("reason"),
     )
+    # A new version replaces all days, those that no longer drop a row included.
     target = storage.zone(storage_root(spark, root), "quarantine/imageless")
-    (
-        storage.spread_by_day(dropped, ["run_day"])
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_day")
-        .parquet(target)
-    )
-    back = spark.read.parquet(target)
+    back = keyed.publish(storage.spread_by_day(dropped, ["run_day"]), target, partition_by=("run_day",))
     return back.select("run_day", "page", "pos", "id", "name", "reason")
 
 

@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 from deckhand.session import checkpoint
 
-MAX_ROUNDS = 64
-
 
 def star_edges(members: DataFrame, node: str, key: str) -> DataFrame:
     """Undirected edges `(a, b)`: each key's smallest member to every other member."""
@@ -25,11 +23,11 @@ def star_edges(members: DataFrame, node: str, key: str) -> DataFrame:
     return e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
 
 
-def connected_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """`(v, label)` where label is the smallest node of v's component."""
     labels = checkpoint(nodes.select("v", F.col("v").alias("label")))
     edges = checkpoint(edges)
-    for _ in range(max_rounds):
+    while True:
         # Hook: take the smallest label among a node and its neighbours.
         nb = edges.join(labels.select(F.col("v").alias("b"), F.col("label").alias("nl")), "b").groupBy(
             F.col("a").alias("v")
@@ -43,7 +41,6 @@ def connected_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_R
         labels = new
         if changed == 0:
             return labels
-    raise RuntimeError("connected components did not converge")
 
 
 def connected_families(members: DataFrame, node: str = "id", key: str = "key") -> DataFrame:

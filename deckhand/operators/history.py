@@ -23,6 +23,21 @@ def _content():
     return F.struct(*CONTENT_COLUMNS)
 
 
+# -------------------------------------------------------------- changed days
+
+
+def day_marks(day_cards: DataFrame) -> DataFrame:
+    """`(run_day, n, mark)`: the number of rows of each day, and the sum of their hashes."""
+    content = F.xxhash64(*day_cards.columns).cast("decimal(20,0)")
+    return day_cards.groupBy("run_day").agg(F.count("*").alias("n"), F.sum(content).alias("mark"))
+
+
+def changed_days(old: DataFrame, new: DataFrame) -> DataFrame:
+    """`(run_day)` of days that are new, gone, or hold other rows than before."""
+    same = old.intersect(new).select("run_day")
+    return old.select("run_day").union(new.select("run_day")).distinct().join(same, "run_day", "left_anti")
+
+
 # ------------------------------------------------------------------ versions
 
 

@@ -23,10 +23,10 @@ def current(spark: SparkSession, base: str) -> DataFrame | None:
     return spark.read.parquet(f"{base}/{name.strip()}") if name else None
 
 
-def publish(df: DataFrame, base: str) -> DataFrame:
+def publish(df: DataFrame, base: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write `df` as the new current version and return it read back."""
     spark = df.sparkSession
     name = f"v={int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
-    df.write.mode("errorifexists").parquet(f"{base}/{name}")
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(f"{base}/{name}")
     write_small_file(spark, f"{base}/{POINTER}", name)
     return spark.read.parquet(f"{base}/{name}")

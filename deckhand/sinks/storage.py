@@ -13,6 +13,7 @@ or touched. Key=value folders let Spark prune a one-day read to one folder.
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 import uuid
 
@@ -24,6 +25,7 @@ from deckhand.functions.keys import day_dir, day_partition_spec
 from deckhand.operators.serving import ServingWidthError, conform_serving
 from deckhand.schemas import CATALOG_COLUMNS, CURATED_SCHEMA, PARTITION_KEYS, RAW_LINE_SCHEMA, SERVING_COLUMNS
 from deckhand.session import delete_own_path, list_dirs, path_exists
+from deckhand.sources.feed_log import parsed_body
 
 RAW, CATALOG, CURATED, SERVING = "raw", "catalog", "curated", "serving"
 FORMATS = ("json", "parquet", "orc", "csv")
@@ -56,15 +58,13 @@ CSV_READ_OPTIONS = {
 }
 
 
-# Writers per day partition in a partitioned write: a day with a large share of
-# the rows is spread over this many tasks instead of landing in one.
-WRITERS_PER_DAY = 16
+def spread_by_day(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Bring each day's rows together for a partitioned write.
 
-
-def spread_by_day(df: DataFrame, keys: list[str], salt_col: str | None = None) -> DataFrame:
-    """Shuffle rows so each day's rows go to a few tasks (few files per day, no hot task)."""
-    salt = F.pmod(F.xxhash64(*(F.col(c) for c in ([salt_col] if salt_col else df.columns))), F.lit(WRITERS_PER_DAY))
-    return df.repartition(*[F.col(k) for k in keys], salt)
+    Spark splits a large day over as many writers as its size asks for, and
+    lets small days share one.
+    """
+    return df.hint("rebalance", *[F.col(k) for k in keys])
 
 
 def zone(root: str, name: str) -> str:
@@ -98,12 +98,15 @@ def write_raw(pages: DataFrame, root: str, day) -> str:
 
 
 def read_raw(spark: SparkSession, root: str, day) -> DataFrame:
-    """One day's landed pages, parsed with the declared page schema; a broken line fails the read."""
-    return (
-        spark.read.schema(RAW_LINE_SCHEMA)
-        .option("mode", "FAILFAST")
-        .json(day_dir(zone(root, RAW), day))
-    )
+    """One day's landed pages, parsed with the declared page schema.
+
+    A line that is not JSON fails the read. A field whose value has another type
+    than declared is null, and the rest of its card is kept.
+    """
+    line = F.col("value")
+    whole = F.when(parsed_body(line).isNotNull(), line).otherwise(F.raise_error(F.lit("a landed page is not JSON")))
+    lines = spark.read.text(day_dir(zone(root, RAW), day))
+    return lines.select(F.from_json(whole, RAW_LINE_SCHEMA, {"mode": "PERMISSIVE"}).alias("p")).select("p.*")
 
 
 # ---------------------------------------------------------- curated snapshots
@@ -173,6 +176,16 @@ def add_day_partition(spark: SparkSession, name: str, day, path: str) -> None:
     spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION ({spec}) LOCATION '{path}'")
 
 
+def drop_missing_days(spark: SparkSession, name: str, present: list, start, end) -> None:
+    """Take the days from `start` to `end` out of the table that are not `present`; their files stay."""
+    for r in spark.sql(f"SHOW PARTITIONS {name}").collect():
+        keys = dict(part.split("=") for part in r[0].split("/"))
+        day = dt.date(*(int(keys[k]) for k in PARTITION_KEYS))
+        if start <= day <= end and day not in present:
+            spec = ", ".join(f"{k}={v}" for k, v in keys.items())
+            spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({spec})")
+
+
 def write_catalog_day(spark: SparkSession, cards: DataFrame, name: str, root: str, day) -> str:
     """Write one day's catalog rows to that day's folder and register it."""
     create_catalog_table(spark, name, root)

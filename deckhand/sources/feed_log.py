@@ -9,7 +9,7 @@ parsed once, in the scan stage, and only small link columns cross a shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 FEED_LOG_COLUMNS = [
@@ -33,8 +33,18 @@ def dedupe_fetch_log(log: DataFrame) -> DataFrame:
 
 
 def parsed_body(body: Column) -> Column:
-    """The body as a VARIANT; null when it is not one complete JSON document."""
-    return F.try_parse_json(body)
+    """The body as a VARIANT; null when it is not one complete JSON document.
+
+    The parser stops after the first document and ignores what follows. Text
+    after it, or a second document, shows when the body is put into an array
+    and into an object: then one of the two no longer parses, or the array has
+    another length. An object may repeat a member name; the last one counts.
+    """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), body, F.lit("}")))
+    single = F.size(F.try_variant_get(listed, "$", "array<variant>")) == 1
+    return F.when(single & member.isNotNull(), F.try_variant_get(member, "$.v", "variant"))
 
 
 def cards_array(v: Column) -> Column:
@@ -48,12 +58,13 @@ def with_body_checks(log: DataFrame) -> DataFrame:
     parsed = log.select("*", parsed_body(F.col("body")).alias("_v"))
     v = F.col("_v")
     cards = cards_array(v)
+    member = F.try_variant_get(v, "$.cards", "variant")
     reason = (
         F.when(F.col("status").isNull(), F.lit(REASON_TIMEOUT))
         .when(F.col("status") != 200, F.lit(REASON_HTTP))
         .when(v.isNull(), F.lit(REASON_NOT_JSON))
         .when(~F.schema_of_variant(v).startswith("OBJECT"), F.lit(REASON_NOT_OBJECT))
-        .when(cards.isNull(), F.lit(REASON_NO_CARDS))
+        .when(member.isNull() | F.is_variant_null(member), F.lit(REASON_NO_CARDS))
         .when(F.size(cards) == 0, F.lit(REASON_EMPTY))
         .otherwise(F.lit(REASON_OK))
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from deckhand.schemas import PAGE_SCHEMA
+from deckhand.sources.feed_log import parsed_body
 
 
 def parse_pages(pages: DataFrame, schema: StructType | None = PAGE_SCHEMA, body: str = "body") -> DataFrame:
@@ -17,7 +18,10 @@ def parse_pages(pages: DataFrame, schema: StructType | None = PAGE_SCHEMA, body:
     every field the feed sends (for landing whole documents).
     """
     if schema is not None:
-        parsed = pages.select("*", F.from_json(F.col(body), schema, {"mode": "FAILFAST"}).alias("_page"))
+        whole = F.when(parsed_body(F.col(body)).isNotNull(), F.col(body)).otherwise(
+            F.raise_error(F.lit("a page body is not one JSON document"))
+        )
+        parsed = pages.select("*", F.from_json(whole, schema, {"mode": "FAILFAST"}).alias("_page"))
         return parsed.select(*[c for c in pages.columns if c != body], "_page.*")
     spark = pages.sparkSession
     return spark.read.option("mode", "FAILFAST").json(pages.select(body).rdd.map(lambda r: r[0]))

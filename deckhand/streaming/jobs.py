@@ -108,8 +108,11 @@ def card_registry(stream: DataFrame, out: str, checkpoint: str, once: bool = Tru
 
 
 def fetch_health(stream: DataFrame, out: str, checkpoint: str, once: bool = True) -> StreamingQuery:
-    """Attempts, failures and last status per run day and chain, repeated log lines once."""
-    unique = stream.withWatermark("fetched_at", "1 hour").dropDuplicatesWithinWatermark(["fetch_id"])
+    """Attempts, failures and last status per run day and chain, repeated log lines once.
+
+    Every fetch id seen is kept as state, so a line counts however late it comes.
+    """
+    unique = stream.dropDuplicates(["fetch_id"])
     failed = F.col("status").isNull() | (F.col("status") != 200)
     order = F.struct("fetched_at", "fetch_id")
     agg = unique.groupBy("run_day", "start_url").agg(
@@ -127,12 +130,10 @@ def fetch_health(stream: DataFrame, out: str, checkpoint: str, once: bool = True
 def search_counts(stream: DataFrame, out: str, checkpoint: str, once: bool = True, minutes: int = 10) -> StreamingQuery:
     """Requests, errors and clients per route and tumbling window of request time.
 
-    Log lines arrive in logging order, so duplicates (identical lines) are
-    dropped within a watermark on `logged_at`; windows are keyed by request
-    time without a watermark, so a request logged days late still updates
-    its own window.
+    Repeated log lines count once. There is no watermark: every request id seen
+    is kept as state, so a request logged days late still updates its window.
     """
-    unique = stream.withWatermark("logged_at", "1 hour").dropDuplicatesWithinWatermark(["request_id"])
+    unique = stream.dropDuplicates(["request_id"])
     win = F.window("requested_at", f"{minutes} minutes")
     agg = unique.groupBy(win.alias("w"), "route").agg(
         F.count("*").alias("requests"),
