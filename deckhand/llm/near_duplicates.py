@@ -31,7 +31,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -144,10 +144,10 @@ def _open_lists(postings: DataFrame, labels: DataFrame) -> DataFrame:
     return labelled.join(spread.select("token"), "token")
 
 
-def _hub_pairs(lists: DataFrame, order: Column) -> DataFrame:
-    """Pairs of each list's first node, by `order`, with those of its nodes that are in other components."""
-    hubs = lists.groupBy("token").agg(F.max(F.struct(order.alias("order"), "node", "label")).alias("hub"))
-    met = lists.join(hubs, "token").filter(F.col("label") != F.col("hub.label"))
+def _hub_pairs(lists: DataFrame, full: DataFrame) -> DataFrame:
+    """Pairs of each list's most central node, whose own lists are longest, with its other nodes."""
+    hubs = lists.groupBy("token").agg(F.max(F.struct("weight", "node")).alias("hub"))
+    met = lists.join(hubs, "token").filter(F.col("node") != F.col("hub.node"))
     return met.select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b")).distinct()
 
 
@@ -204,12 +204,11 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     links = None
     labels = members.withColumn("label", F.col("v"))
     lists = postings.withColumn("label", F.col("node"))
-    for order in (F.col("weight"), F.xxhash64("node"), None):
-        pairs = _remaining_pairs(lists, full) if order is None else _hub_pairs(lists, order)
-        found = _both_ways(checkpoint(_links(pairs, full)))
+    for find_pairs in (_hub_pairs, _remaining_pairs):
+        found = _both_ways(checkpoint(_links(find_pairs(lists, full), full)))
         links = found if links is None else links.unionByName(found)
         labels = connected_labels(members, links)
-        if order is not None:
+        if find_pairs is _hub_pairs:
             lists = checkpoint(_open_lists(postings, labels))
             if lists.isEmpty():
                 break
