@@ -15,9 +15,12 @@ SESSION_GAP_SECONDS = 30 * 60
 TOP_SLICES = 64
 
 
-def requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The request log with one row per request id (repeated log lines are identical)."""
-    return read_table(spark, tables_dir, "search_requests").dropDuplicates(["request_id"])
+def requests(spark: SparkSession, tables_dir: str, route: str | None = None) -> DataFrame:
+    """The request log, of one route if given, with one row per request id (repeated log lines are identical)."""
+    log = read_table(spark, tables_dir, "search_requests")
+    if route is not None:
+        log = log.filter(F.col("route") == F.lit(route))
+    return log.dropDuplicates(["request_id"])
 
 
 def with_day(df: DataFrame) -> DataFrame:
@@ -27,7 +30,7 @@ def with_day(df: DataFrame) -> DataFrame:
 
 def searches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Name searches with their normalized term (trimmed, lower-cased; '' when blank)."""
-    reqs = requests(spark, tables_dir).filter(F.col("route") == ROUTE_SEARCH)
+    reqs = requests(spark, tables_dir, ROUTE_SEARCH)
     return with_day(reqs).withColumn("nterm", F.coalesce(normalize_term(F.col("term")), F.lit("")))
 
 
@@ -152,7 +155,7 @@ def search_term_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def wildcard_term_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Search requests whose trimmed term carries live pattern characters."""
-    reqs = requests(spark, tables_dir).filter(F.col("route") == ROUTE_SEARCH)
+    reqs = requests(spark, tables_dir, ROUTE_SEARCH)
     t = js_trim(F.col("term"))
     s = reqs.select("request_id", t.alias("term")).filter(F.col("term").isNotNull() & (F.col("term") != ""))
     has_pct = F.col("term").contains("%")

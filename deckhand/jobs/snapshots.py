@@ -150,14 +150,19 @@ def catalog_day_counts(
 # ----------------------------------------------------------- serving reads
 
 
-def list_cards(spark: SparkSession, tables_dir: str, day=SERVING_DAY) -> DataFrame:
-    """The list request against a day's serving rows: up to 102 rows."""
-    return list_rows(_serving_rows(spark, tables_dir, day))
+def list_cards(spark: SparkSession, tables_dir: str, day=SERVING_DAY, root: str | None = None) -> DataFrame:
+    """Publish a day's serving table and answer the list request from it: up to 102 rows."""
+    return list_rows(refresh_serving(spark, tables_dir, day, root))
 
 
-def search_cards(spark: SparkSession, tables_dir: str, term: str = DEFAULT_TERM, day=SERVING_DAY) -> DataFrame:
-    """A name search against a day's serving rows: trimmed term, live wildcards, up to 102 rows."""
-    return search_rows(_serving_rows(spark, tables_dir, day), term)
+def search_cards(
+    spark: SparkSession, tables_dir: str, term: str = DEFAULT_TERM, day=SERVING_DAY, root: str | None = None
+) -> DataFrame:
+    """Publish a day's serving table and answer a name search from it.
+
+    The term is trimmed, its wildcards are live, and up to 102 rows return.
+    """
+    return search_rows(refresh_serving(spark, tables_dir, day, root), term)
 
 
 def match_name_all(spark: SparkSession, tables_dir: str, term: str = DEFAULT_TERM, day=SERVING_DAY) -> DataFrame:

@@ -18,9 +18,9 @@ from deckhand.schemas import CONTENT_COLUMNS, SERVING_WIDTHS
 
 
 def on_last_day(snapshots: DataFrame) -> DataFrame:
-    """Rows of the table's last run_day (a semi-join against a one-row aggregate)."""
-    last = snapshots.agg(F.max("run_day").alias("run_day"))
-    return snapshots.join(F.broadcast(last), "run_day", "left_semi")
+    """Rows of the table's last run_day; the day is looked up first, so the filter reaches the scan."""
+    last = snapshots.agg(F.max("run_day")).first()[0]
+    return snapshots.filter(F.col("run_day") == F.lit(last).cast("date"))
 
 
 def card_rows(snapshots: DataFrame, cols: list[str] | None = None) -> DataFrame:
@@ -69,19 +69,29 @@ def previous_days(snapshots: DataFrame) -> DataFrame:
 def daily_card_changes(snapshots: DataFrame) -> DataFrame:
     """Per run day and id: added, removed or changed against the previous run day present."""
     cards = card_rows(snapshots, CONTENT_COLUMNS).select("run_day", "id", content().alias("c"))
-    days = previous_days(snapshots)
-    cur = cards.join(days, "run_day")
-    nxt = days.filter(F.col("prev_day").isNotNull()).select(F.col("prev_day").alias("run_day"), F.col("run_day").alias("next_day"))
-    prev = cards.join(nxt, "run_day").select(F.col("next_day").alias("run_day"), "id", F.col("c").alias("pc"))
-    first_day = days.filter(F.col("prev_day").isNull()).select("run_day")
-    cur = cur.join(first_day, "run_day", "left_anti").drop("prev_day")
-    j = cur.join(prev, ["run_day", "id"], "full_outer")
-    change = (
-        F.when(F.col("pc").isNull(), F.lit("added"))
-        .when(F.col("c").isNull(), F.lit("removed"))
-        .when(~F.col("c").eqNullSafe(F.col("pc")), F.lit("changed"))
+    order = Window.orderBy("run_day")
+    days = snapshots.select("run_day").distinct().select(
+        "run_day", F.lag("run_day").over(order).alias("before"), F.lead("run_day").over(order).alias("after")
     )
-    return j.select("run_day", "id", change.alias("change")).filter(F.col("change").isNotNull())
+    listed = Window.partitionBy("id").orderBy("run_day")
+    seen = cards.join(F.broadcast(days), "run_day").select(  # one row a day
+        "*",
+        F.lag("run_day").over(listed).alias("last_seen"),
+        F.lag("c").over(listed).alias("was"),
+        F.lead("run_day").over(listed).alias("next_seen"),
+    )
+    change = F.when(
+        F.col("before").isNotNull(),
+        F.when(~F.col("last_seen").eqNullSafe(F.col("before")), F.lit("added")).when(
+            ~F.col("c").eqNullSafe(F.col("was")), F.lit("changed")
+        ),
+    )
+    removal = F.when(~F.col("next_seen").eqNullSafe(F.col("after")), F.lit("removed"))
+    events = F.array(
+        F.struct("run_day", change.alias("change")), F.struct(F.col("after").alias("run_day"), removal.alias("change"))
+    )
+    changes = seen.select("id", F.explode(events).alias("e")).filter("e.change is not null")
+    return changes.select("e.run_day", "id", "e.change")
 
 
 def overlong_values(curated: DataFrame, keep: list[str] | None = None) -> DataFrame:

@@ -1,69 +1,27 @@
-"""Heavy hitters per group from mergeable Misra-Gries summaries.
-
-Each partition summarises its rows per group in at most `k` counters; the
-summaries of a group are merged by adding counters and subtracting the
-`(k+1)`-th largest, which keeps the merged summary at `k` counters and its
-undercount below `N / (k + 1)` for a group of `N` rows. Memory per task is
-bounded by `k` counters per group whatever the data size.
-"""
+"""Heavy hitters per group from mergeable summaries of bounded size."""
 
 from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from deckhand.session import ship_deckhand
-
-
-def _reduce(counts: pd.Series, k: int) -> pd.Series:
-    """Misra-Gries reduction of a counter set to at most `k` counters."""
-    if len(counts) <= k:
-        return counts
-    top = counts.nlargest(k + 1)
-    cut = top.iloc[-1]
-    kept = top.iloc[:k] - cut
-    return kept[kept > 0]
 
 
 def frequent_items(df: DataFrame, group: str, item: str, support: float = 0.01, error: float = 0.001) -> DataFrame:
-    """Items with at least `support` of their group's rows, estimated within `error` of the group size.
+    """Items with at least `support` of their group's rows, counted within `error` of the group size.
 
-    Reported items have an estimate of at least `(support - error) * N`; since
-    the estimate undercounts by less than `error * N`, every item at or above
-    `support` is reported and none below `support - 2 * error` is.
+    Every item at or above `support` is reported and none below
+    `support - 2 * error` is. Null items count as rows but are never reported.
+    Spark's frequent-items summary keeps a fixed number of counters per group,
+    so memory does not grow with the rows, the distinct items or the tasks.
     """
-    ship_deckhand(df.sparkSession)
-    k = int(math.ceil(1.0 / error))
-    gtype = df.schema[group].dataType
-    summary_schema = T.StructType(
-        [T.StructField("g", gtype), T.StructField("item", T.StringType()), T.StructField("cnt", T.LongType())]
-    )
-    flush_at = 4 * k
-
-    def summarise(batches):
-        state: dict = {}
-        for pdf in batches:
-            for g, part in pdf.groupby(group, sort=False):
-                vc = part[item].value_counts()
-                cur = state.get(g)
-                merged = vc if cur is None else cur.add(vc, fill_value=0)
-                state[g] = _reduce(merged, k) if len(merged) > flush_at else merged
-        for g, counts in state.items():
-            counts = _reduce(counts, k)
-            if len(counts):
-                yield pd.DataFrame({"g": [g] * len(counts), "item": counts.index.astype(str), "cnt": counts.values.astype("int64")})
-
-    partial = df.select(group, item).mapInPandas(summarise, summary_schema)
-
-    def merge(pdf: pd.DataFrame) -> pd.DataFrame:
-        counts = _reduce(pdf.groupby("item")["cnt"].sum(), k)
-        return pd.DataFrame({"g": [pdf["g"].iloc[0]] * len(counts), "item": counts.index.astype(str), "cnt": counts.values.astype("int64")})
-
-    merged = partial.groupBy("g").applyInPandas(merge, summary_schema)
-    totals = df.groupBy(F.col(group).alias("g")).agg(F.count("*").alias("n"))
-    out = merged.join(totals, "g").filter(F.col("cnt") >= F.lit(support - error) * F.col("n"))
-    return out.select(F.col("g").alias(group), F.col("item").alias(item), F.col("cnt").alias("requests"))
+    # A summary of m counters is at most 3.5 / m of the rows off.
+    counters = math.ceil(4 / error)
+    most = math.ceil(1 / (support - 2 * error))
+    top = F.call_function("approx_top_k", F.col(item), F.lit(most), F.lit(counters))
+    found = df.groupBy(group).agg(F.count("*").alias("_rows"), top.alias("_top"))
+    found = found.select(group, "_rows", F.explode("_top").alias("_t"))
+    return found.filter(
+        F.col("_t.item").isNotNull() & (F.col("_t.count") >= F.lit(support - error) * F.col("_rows"))
+    ).select(group, F.col("_t.item").alias(item), F.col("_t.count").alias("requests"))

@@ -1,119 +1,81 @@
-"""Near-duplicate texts by word-shingle Jaccard similarity, with MinHash banding.
+"""Near-duplicate texts by word-shingle Jaccard similarity, found exactly.
 
 1. Each text becomes its set of 3-word shingles; texts with fewer words drop out.
 2. Texts with the identical set are exact copies (similarity 1): grouped by the
    set, every id takes another id of its group as partner, without pairing
    the group's members with each other.
-3. Distinct sets get MinHash signatures (an Arrow-batched pandas UDF over the
-   shingle hashes) cut into bands; sets that agree on a whole band fall into
-   the same bucket. Small buckets contribute all their pairs; a bucket larger
-   than `MAX_BUCKET` contributes a star from its smallest set instead, so no
-   hot bucket is expanded quadratically.
-4. Every candidate pair is verified with the exact Jaccard similarity.
+3. Two alike sets share most of their shingles, so they share one even among
+   the few rarest of each: those that remain after the largest number that the
+   other set may lack. Only these few are posted.
+4. Each posted shingle first compares its texts with one of them. Texts that
+   find no partner that way are then compared with all texts they share a
+   posted shingle with. A large group of variants of one text is thus settled
+   in the first pass, a comparison a text, and no partner is missed.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from deckhand.functions.text import shingles
-from deckhand.session import checkpoint, ship_deckhand
+from deckhand.session import checkpoint
 
-BANDS = 20
-ROWS = 5
-MAX_BUCKET = 64
-_SEEDS = np.random.default_rng(20261030).integers(1, 2**63 - 1, size=BANDS * ROWS, dtype=np.int64).astype(np.uint64)
 
-
-def _mix(x: np.ndarray) -> np.ndarray:
-    """splitmix64 finaliser on uint64 arrays (wrapping arithmetic)."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
+def _posted(reps: DataFrame, threshold: float) -> DataFrame:
+    """`(shingle, rep, n, size)`: the rarest shingles of every set, one of which each partner shares."""
+    each = reps.select("rep", "n", F.size("sh").alias("size"), F.explode("sh").alias("shingle"))
+    texts = each.groupBy("shingle").agg(F.count("*").alias("texts"))
+    rarest = F.sort_array(F.collect_list(F.struct("texts", "shingle")))
+    ordered = each.join(texts, "shingle").groupBy("rep", "n", "size").agg(rarest.alias("s"))
+    # The small term keeps a product like 0.8 * 15 from rounding up past a whole number.
+    shared = F.ceil(F.col("size") * F.lit(threshold) - F.lit(1e-9)).cast("int")
+    first = F.slice("s", F.lit(1), F.col("size") - shared + 1)
+    return ordered.select("rep", "n", "size", F.explode(first).alias("p")).filter("p.texts > 1").select(
+        "p.shingle", "rep", "n", "size"
+    )
 
 
-@F.pandas_udf(T.ArrayType(T.LongType()))
-def minhash(hashes: pd.Series) -> pd.Series:
-    """MinHash signature of every row's array of 64-bit shingle hashes."""
-    out = []
-    with np.errstate(over="ignore"):
-        for arr in hashes:
-            h = np.asarray(arr, dtype=np.int64).astype(np.uint64)
-            sig = _mix(h[None, :] ^ _SEEDS[:, None]).min(axis=1)
-            out.append(sig.astype(np.int64))
-    return pd.Series(out)
+def _partners(pairs: DataFrame, reps: DataFrame, threshold: float) -> DataFrame:
+    """The pairs `(a, b)` whose sets reach `threshold`, with their similarity."""
+    side = lambda s: reps.select(F.col("rep").alias(s), F.col("sh").alias(f"sh_{s}"))
+    similarity = F.size(F.array_intersect("sh_a", "sh_b")) / F.size(F.array_union("sh_a", "sh_b"))
+    scored = pairs.distinct().join(side("a"), "a").join(side("b"), "b").select("a", "b", similarity.alias("similarity"))
+    return scored.filter(F.col("similarity") >= F.lit(threshold))
 
 
 def near_duplicates(cards: DataFrame, id_col: str = "id", text_col: str = "text", threshold: float = 0.8) -> DataFrame:
     """`(id, partner, similarity)` for every id that has a partner at or above `threshold`."""
-    ship_deckhand(cards.sparkSession)
-    # Materialised once: every branch below (exact groups, signatures) reads it.
+    # Materialised once: every branch below (exact groups, near partners) reads it.
     sets = checkpoint(
         cards.select(F.col(id_col).alias("id"), F.array_sort(shingles(F.col(text_col))).alias("sh")).filter(
             F.size("sh") > 0
         )
     )
-    groups = sets.groupBy("sh").agg(F.min("id").alias("m1"), F.count("*").alias("n"))
-    second = (
-        sets.join(groups, "sh")
-        .filter((F.col("n") > 1) & (F.col("id") != F.col("m1")))
-        .groupBy("sh")
-        .agg(F.min("id").alias("m2"))
-    )
-    exact = (
-        sets.join(groups.filter(F.col("n") > 1), "sh")
-        .join(second, "sh")
-        .select(
-            "id",
-            F.when(F.col("id") == F.col("m1"), F.col("m2")).otherwise(F.col("m1")).alias("partner"),
-            F.lit(1.0).alias("similarity"),
-        )
+    groups = checkpoint(sets.groupBy("sh").agg(F.min("id").alias("rep"), F.count("*").alias("n")))
+    repeated = sets.join(groups.filter("n > 1"), "sh").select("id", "rep")
+    second = repeated.filter("id != rep").groupBy("rep").agg(F.min("id").alias("second"))
+    exact = repeated.join(second, "rep").select(
+        "id",
+        F.when(F.col("id") == F.col("rep"), F.col("second")).otherwise(F.col("rep")).alias("partner"),
+        F.lit(1.0).alias("similarity"),
     )
 
-    reps = groups.select(F.col("m1").alias("rep"), "sh", "n")
-    hashed = reps.select("rep", "n", "sh", F.transform("sh", lambda s: F.xxhash64(s)).alias("h"))
-    signed = checkpoint(hashed.select("rep", "n", "sh", minhash("h").alias("sig")))
-    banded = signed.select(
-        "rep",
-        F.explode(
-            F.transform(
-                F.sequence(F.lit(0), F.lit(BANDS - 1)),
-                lambda b: F.struct(b.alias("band"), F.xxhash64(b, F.slice("sig", b * ROWS + 1, ROWS)).alias("bucket")),
-            )
-        ).alias("bb"),
-    ).select("rep", "bb.band", "bb.bucket")
-    sizes = banded.groupBy("band", "bucket").agg(F.count("*").alias("bn"), F.min("rep").alias("bmin"))
-    with_size = banded.join(sizes, ["band", "bucket"]).filter(F.col("bn") > 1)
-    small = with_size.filter(F.col("bn") <= MAX_BUCKET).select("band", "bucket", "rep")
-    pairs_small = (
-        small.alias("x")
-        .join(small.alias("y"), ["band", "bucket"])
-        .filter(F.col("x.rep") < F.col("y.rep"))
-        .select(F.col("x.rep").alias("a"), F.col("y.rep").alias("b"))
-    )
-    pairs_big = (
-        with_size.filter((F.col("bn") > MAX_BUCKET) & (F.col("rep") != F.col("bmin")))
-        .select(F.col("bmin").alias("a"), F.col("rep").alias("b"))
-    )
-    cand = pairs_small.unionByName(pairs_big).distinct()
-    sh = signed.select("rep", "sh", "n")
-    scored = (
-        cand.join(sh.select(F.col("rep").alias("a"), F.col("sh").alias("sa"), F.col("n").alias("na")), "a")
-        .join(sh.select(F.col("rep").alias("b"), F.col("sh").alias("sb"), F.col("n").alias("nb")), "b")
-        .select(
-            "a", "b", "na", "nb",
-            (F.size(F.array_intersect("sa", "sb")) / F.size(F.array_union("sa", "sb"))).alias("similarity"),
-        )
-        .filter(F.col("similarity") >= F.lit(threshold))
-    )
-    both = scored.select(F.col("a").alias("rep"), F.col("b").alias("partner"), "similarity", F.col("na").alias("n")).unionByName(
-        scored.select(F.col("b").alias("rep"), F.col("a").alias("partner"), "similarity", F.col("nb").alias("n"))
+    posted = checkpoint(_posted(groups, threshold))
+    hubs = posted.groupBy("shingle").agg(F.min("rep").alias("b"))
+    met = posted.join(hubs, "shingle").filter("rep != b").select(F.col("rep").alias("a"), "b")
+    found = checkpoint(_partners(met, groups, threshold))
+    found = found.unionByName(found.select(F.col("b").alias("a"), F.col("a").alias("b"), "similarity"))
+
+    # Repeated texts have an exact partner already.
+    alone = posted.filter("n = 1").join(found.select(F.col("a").alias("rep")), "rep", "left_anti")
+    others = posted.select("shingle", F.col("rep").alias("b"), F.col("size").alias("size_b"))
+    near_size = F.least("size", "size_b") >= F.greatest("size", "size_b") * F.lit(threshold) - F.lit(1e-9)
+    rest = alone.join(others, "shingle").filter((F.col("rep") != F.col("b")) & near_size)
+    found = found.unionByName(_partners(rest.select(F.col("rep").alias("a"), "b"), groups, threshold))
+
+    best = found.groupBy(F.col("a").alias("rep")).agg(
+        F.max_by("b", "similarity").alias("partner"), F.max("similarity").alias("similarity")
     )
-    # Singleton sets need a near partner; ids of repeated sets already have an exact one.
-    best = both.filter(F.col("n") == 1).groupBy("rep").agg(F.max_by("partner", "similarity").alias("partner"), F.max("similarity").alias("similarity"))
-    near = best.select(F.col("rep").alias("id"), "partner", F.col("similarity").cast("double").alias("similarity"))
-    return exact.unionByName(near)
+    near = best.join(groups.filter("n = 1").select("rep"), "rep", "left_semi")
+    return exact.unionByName(near.withColumnRenamed("rep", "id"))

@@ -72,3 +72,16 @@ def test_a_field_of_another_type_costs_no_other_field(spark, scratch):
     storage.write_raw(page, f"{scratch}/types", day)
     row = storage.read_raw(spark, f"{scratch}/types", day).select(F.explode("page.cards").alias("c")).select("c.id", "c.name", "c.subtypes").collect()
     assert [tuple(r) for r in row] == [("1", "A", None), ("2", "B", ["Elf"])]
+
+
+def test_requests_are_answered_from_the_newly_published_table(spark, scratch, sf001):
+    folder = f"{scratch}/changed-requests"
+    source = spark.read.parquet(f"{sf001}/card_snapshots.parquet")
+    served = source.filter((F.col("run_day") == F.lit(snapshots.SERVING_DAY)) & (F.col("imageUrl") != ""))
+    one = served.limit(1).withColumn("name", F.lit("Quiet Meadow"))
+    for rows, returned in ((101, 101), (102, 102), (103, 102), (0, 0)):
+        path = f"{folder}/{rows}"
+        one.join(spark.range(rows).select(), how="cross").write.parquet(f"{path}/card_snapshots.parquet")
+        assert snapshots.list_cards(spark, path, root=f"{folder}/root").count() == returned
+        assert snapshots.search_cards(spark, path, " meadow ", root=f"{folder}/root").count() == returned
+        assert storage.read_serving(spark, f"{folder}/root").count() == rows

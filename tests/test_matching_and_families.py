@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from deckhand.jobs import analytics, search_match, snapshots
 from deckhand.operators import cards as card_ops
 from deckhand.operators.name_index import close_strings, match_counts
+from deckhand.operators.near_dups import near_duplicates
 from deckhand.operators.rarity_model import LABELS, predict_rarity
 
 
@@ -134,6 +135,29 @@ def test_near_duplicates_precision_and_recall(spark, sf01):
     assert len({r.id for r in got} & has_partner) >= 0.95 * len(has_partner)
 
 
+def test_near_duplicates_finds_every_partner_among_many_variants_of_one_text(spark):
+    # Made-up texts: 300 variants of one text, each with its own words at the end, of which some come
+    # in alike pairs, and texts that share much without being alike.
+    rng = random.Random(9)
+    base = [f"w{i}" for i in range(40)]
+    texts = {}
+    for i in range(300):
+        own = [f"x{i // 2 if i % 3 else i}-{j}" for j in range(rng.choice([2, 4, 8, 12, 20]))]
+        texts[f"t{i:03d}"] = " ".join(base + own)
+    texts |= {"copy1": texts["t000"], "copy2": texts["t000"], "short": "a b", "none": None}
+    rows = spark.createDataFrame(list(texts.items()), "id string, text string")
+    got = {r.id: r for r in near_duplicates(rows).collect()}
+
+    words = {k: (t or "").split() for k, t in texts.items()}
+    sets = {k: {tuple(w[i : i + 3]) for i in range(len(w) - 2)} for k, w in words.items() if len(w) > 2}
+    alike = lambda a, b: len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+    assert set(got) == {a for a in sets if any(a != b and alike(a, b) >= 0.8 for b in sets)}
+    assert 0 < len(got) < len(sets)
+    for r in got.values():
+        assert r.id != r.partner and r.similarity >= 0.8 and abs(alike(r.id, r.partner) - r.similarity) < 1e-9
+    assert near_duplicates(rows.limit(0)).count() == 0
+
+
 def test_rarity_model_beats_majority_on_held_out_cards(spark, sf01):
     cards = card_ops.last_day_cards(
         snapshots.snapshots(spark, sf01), ["rarity", "text", "type", "manaCost", "cmc", "colors", "subtypes"]
