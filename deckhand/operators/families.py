@@ -32,14 +32,17 @@ def connected_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         nb = edges.join(labels.select(F.col("v").alias("b"), F.col("label").alias("nl")), "b").groupBy(
             F.col("a").alias("v")
         ).agg(F.min("nl").alias("nl"))
-        hooked = labels.join(nb, "v", "left").select("v", F.least("label", F.coalesce("nl", "label")).alias("label"))
+        hooked = labels.join(nb, "v", "left").select(
+            "v", F.col("label").alias("old"), F.least("label", F.coalesce("nl", "label")).alias("label")
+        )
         # Jump: a node takes the label of its label, halving chains of labels.
         jump = hooked.select(F.col("v").alias("label"), F.col("label").alias("ll"))
-        jumped = hooked.join(jump, "label", "left").select("v", F.least("label", F.coalesce("ll", "label")).alias("label"))
+        jumped = hooked.join(jump, "label", "left").select(
+            "v", F.least("label", F.coalesce("ll", "label")).alias("label"), "old"
+        )
         new = checkpoint(jumped)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "v").filter(F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
+        labels = new.select("v", "label")
+        if new.filter("label != old").isEmpty():
             return labels
 
 
