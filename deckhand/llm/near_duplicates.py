@@ -137,6 +137,17 @@ def _both_ways(links: DataFrame) -> DataFrame:
     return links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
 
 
+def _joined(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """`labels` once `links` have joined some of their components."""
+    side = lambda s: labels.select(F.col("v").alias(s), F.col("label").alias(f"label_{s}"))
+    between = links.join(side("a"), "a").join(side("b"), "b")
+    between = checkpoint(between.select(F.col("label_a").alias("a"), F.col("label_b").alias("b")).distinct())
+    edges = _both_ways(between)
+    merged = connected_labels(edges.select(F.col("a").alias("v")).distinct(), edges)
+    renamed = merged.select(F.col("v").alias("label"), F.col("label").alias("new"))
+    return labels.join(renamed, "label", "left").select("v", F.coalesce("new", "label").alias("label"))
+
+
 def _open_lists(postings: DataFrame, labels: DataFrame) -> DataFrame:
     """Postings with their component, of those lists that still join several components."""
     labelled = postings.join(labels.withColumnRenamed("v", "node"), "node")
@@ -144,7 +155,7 @@ def _open_lists(postings: DataFrame, labels: DataFrame) -> DataFrame:
     return labelled.join(spread.select("token"), "token")
 
 
-def _hub_pairs(lists: DataFrame, full: DataFrame) -> DataFrame:
+def _hub_pairs(lists: DataFrame) -> DataFrame:
     """Pairs of each list's most central node, whose own lists are longest, with its other nodes."""
     hubs = lists.groupBy("token").agg(F.max(F.struct("weight", "node")).alias("hub"))
     met = lists.join(hubs, "token").filter(F.col("node") != F.col("hub.node"))
@@ -201,17 +212,11 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     sets = texts.select(_full_set("text").alias("s")).select("s.*").groupBy("node").agg(F.first("shingles").alias("shingles"))
     full = checkpoint(wanted.select("node", "signature").join(sets, "node"))
 
-    links = None
-    labels = members.withColumn("label", F.col("v"))
-    lists = postings.withColumn("label", F.col("node"))
-    for find_pairs in (_hub_pairs, _remaining_pairs):
-        found = _both_ways(checkpoint(_links(find_pairs(lists, full), full)))
-        links = found if links is None else links.unionByName(found)
-        labels = connected_labels(members, links)
-        if find_pairs is _hub_pairs:
-            lists = checkpoint(_open_lists(postings, labels))
-            if lists.isEmpty():
-                break
+    links = checkpoint(_links(_hub_pairs(postings), full))
+    labels = connected_labels(members, _both_ways(links))
+    lists = checkpoint(_open_lists(postings, labels))
+    if not lists.isEmpty():
+        labels = _joined(labels, checkpoint(_links(_remaining_pairs(lists, full), full)))
 
     named = nodes.select("node", "first_id").join(labels, F.col("node") == F.col("v"), "left")
     named = named.select("node", "first_id", F.coalesce("label", "node").alias("label"))
