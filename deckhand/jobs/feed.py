@@ -12,7 +12,7 @@ from deckhand.operators.chains import walk_chains
 from deckhand.plans import daily
 from deckhand.schemas import CARD_FIELDS, PAGE_SCHEMA
 from deckhand.session import checkpoint, read_table, storage_root
-from deckhand.sinks import storage
+from deckhand.sinks import keyed, storage
 from deckhand.sources import feed_log as fl
 
 # The first day of the recorded fetch log, the default day of the fetch jobs.
@@ -29,18 +29,16 @@ def dedupe_fetch_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_page_bodies(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Classify every attempt's response; unusable ones go to a quarantine table with their body."""
+    """Classify every attempt's response; unusable ones go to a quarantine table with their body.
+
+    Each call publishes a new version of that table, which `keyed.current` reads.
+    """
     checked = fl.with_body_checks(fl.dedupe_fetch_log(feed(spark, tables_dir)))
-    target = storage.zone(storage_root(spark, root), "quarantine/pages")
-    (
-        checked.filter(F.col("reason") != fl.REASON_OK)
-        .select("fetch_id", "run_day", "start_url", "url", "status", "fetched_at", "reason", "body")
-        .transform(lambda df: storage.spread_by_day(df, ["run_day"]))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_day")
-        .parquet(target)
+    unusable = checked.filter(F.col("reason") != fl.REASON_OK).select(
+        "fetch_id", "run_day", "start_url", "url", "status", "fetched_at", "reason", "body"
     )
+    target = storage.zone(storage_root(spark, root), "quarantine/pages")
+    keyed.publish(storage.spread_by_day(unusable, ["run_day"]), target, partition_by=("run_day",))
     return checked.select("fetch_id", "run_day", "url", "reason", "n_elements")
 
 

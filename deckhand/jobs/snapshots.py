@@ -195,7 +195,10 @@ def write_curated_formats(
 
 
 def imageless_cards(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Quarantine the rows the cleaning drops for lack of an image, one partition per run day."""
+    """Quarantine the rows the cleaning drops for lack of an image, one partition per run day.
+
+    Each call publishes a new version of the table, which `keyed.current` reads.
+    """
     snap = snapshots(spark, tables_dir)
     img = F.col("imageUrl")
     dropped = snap.filter(img.isNull() | (img == "")).select(

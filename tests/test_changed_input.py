@@ -7,8 +7,8 @@ import json
 
 from pyspark.sql import functions as F
 
-from deckhand.jobs import analytics, snapshots
-from deckhand.sinks import storage
+from deckhand.jobs import analytics, feed, snapshots
+from deckhand.sinks import keyed, storage
 from deckhand.sources import feed_log, pages
 
 
@@ -48,6 +48,25 @@ def test_corrected_images_leave_the_quarantine(spark, scratch, sf001):
     assert_same(*run_twice(spark, scratch, sf001, "images", lost, snapshots.imageless_cards))
 
 
+def test_corrected_pages_leave_the_quarantine(spark, scratch, sf001):
+    folder, log = f"{scratch}/changed-pages", spark.read.parquet(f"{sf001}/feed_pages.parquet")
+    good = log.limit(20).withColumn("body", F.lit('{"cards": [{"id": "a"}]}'))  # made up for the test
+    for status in (500, 200):
+        good.withColumn("status", F.lit(status).cast(log.schema["status"].dataType)).write.mode("overwrite").parquet(f"{folder}/feed_pages.parquet")
+        spark.catalog.refreshByPath(f"{folder}/feed_pages.parquet")
+        bad = feed.validate_page_bodies(spark, folder, root=f"{folder}/root").filter("reason != 'ok'").count()
+        held = keyed.current(spark, f"{folder}/root/quarantine/pages")
+        assert held.count() == bad and (bad > 0) == (status == 500)
+
+
+def test_no_dropped_cards_give_an_empty_quarantine(spark, scratch, sf001):
+    folder = f"{scratch}/all-images"
+    rows = spark.read.parquet(f"{sf001}/card_snapshots.parquet")
+    rows.withColumn("imageUrl", F.lit("http://images.example/1.png")).write.parquet(f"{folder}/card_snapshots.parquet")
+    assert snapshots.imageless_cards(spark, folder, root=f"{folder}/root").count() == 0
+    assert keyed.current(spark, f"{folder}/root/quarantine/imageless").count() == 0
+
+
 def test_bodies_must_be_one_json_document(spark):
     # Made-up response bodies.
     cases = {

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 from deckhand import testing
 from deckhand.jobs import feed, search_log, snapshots
+from deckhand.sinks import keyed
 
 
 def _rank_ok(values, got, q, tol=0.01):
@@ -106,7 +107,7 @@ def test_quarantine_tables_hold_the_dropped_rows(spark, odd_dir, scratch):
     root = f"{scratch}/quarantine-{uuid.uuid4().hex[:6]}"
     checked = feed.validate_page_bodies(spark, odd_dir, root=root).collect()
     bad = {r.fetch_id for r in checked if r.reason != "ok"}
-    held = spark.read.parquet(f"{root}/quarantine/pages").collect()
+    held = keyed.current(spark, f"{root}/quarantine/pages").collect()
     assert {r.fetch_id for r in held} == bad and all(r.reason != "ok" for r in held)
     assert {r.fetch_id: r.body for r in held} == {
         r.fetch_id: r.body for r in feed.dedupe_fetch_log(spark, odd_dir).collect() if r.fetch_id in bad
@@ -114,4 +115,4 @@ def test_quarantine_tables_hold_the_dropped_rows(spark, odd_dir, scratch):
     dropped = snapshots.imageless_cards(spark, odd_dir, root=root).count()
     raw = snapshots.snapshots(spark, odd_dir)
     assert dropped == raw.filter("imageUrl IS NULL OR imageUrl = ''").count()
-    assert spark.read.parquet(f"{root}/quarantine/imageless").count() == dropped
+    assert keyed.current(spark, f"{root}/quarantine/imageless").count() == dropped
