@@ -145,15 +145,17 @@ def _main_text(pages: pa.Array, templates: pa.Array) -> pa.Array:
     out = []
     for page, low in zip(pages.to_pylist(), templates.to_pylist()):
         blocks = page_blocks(page or "")
-        has_article = any(e.article for e, _ in blocks)
         low = set(low or ())
-        kept = [t for e, t in blocks if not e.dropped and (e.article if has_article else e.branch not in low)]
-        out.append("\n\n".join(kept))
+        kept = [(e, t) for e, t in blocks if not e.dropped and e.branch not in low]
+        has_article = any(e.article for e, _ in kept)
+        out.append("\n\n".join(t for e, t in kept if e.article or not has_article))
     return pa.array(out, pa.string())
 
 
 def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """Add `main_text` to pages: the blocks of the article, in order, parted by empty lines.
+    """Add `main_text` to pages: the blocks that are no template, in order, parted by empty lines.
+
+    Where some of them stand in an article element, only those count.
 
     A null or empty page has an empty text. Pages without a host are merged like
     those of one host. Repeated rows give a text each.

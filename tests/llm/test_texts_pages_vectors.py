@@ -92,6 +92,16 @@ def test_main_text_of_articles_and_of_site_templates(spark):
     assert html_extraction.extract_main_text(pages.limit(0)).count() == 0
 
 
+def main_texts(spark, pages):
+    rows = spark.createDataFrame([(i, "http://a.example/x", p) for i, p in enumerate(pages)], "page_id long, url string, html string")
+    return {r.page_id: r.main_text for r in html_extraction.extract_main_text(rows).collect()}
+
+
+def test_template_text_inside_articles_goes(spark):
+    page = "<body><article><h1>Title {0}</h1><p>Text {0}</p><div class='strap'>Read more on our site</div></article><p>Outside {0}</p></body>"
+    assert main_texts(spark, [page.format(i) for i in range(20)]) == {i: f"Title {i}\n\nText {i}" for i in range(20)}
+
+
 def test_urls_get_the_longest_rule(spark):
     rules = spark.createDataFrame([("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("x.org", "", "block"), (None, "/", "block")], "host string, path string, verdict string")
     cases = {
