@@ -8,7 +8,7 @@ say the same in the same form on every page and have an importance near 0.
 
 A page then gives up its branches of low importance, those whose names mark
 them as navigation, adverts and the like, and, where it has an article element,
-all that stands outside it.
+all that stands outside it. A name alone never costs a page most of its text.
 """
 
 from __future__ import annotations
@@ -41,28 +41,49 @@ INLINE = set(
 )
 EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 ARTICLE = {"article", "main"}
-# Element names, and words in class, id or role, that mark a branch as no part of the text.
-BOILERPLATE_ELEMENTS = set("nav footer aside form button dialog menu head".split())
-BOILERPLATE_WORDS = set(
+# Elements that are never part of the text.
+BOILERPLATE_ELEMENTS = set("nav footer aside button dialog menu head".split())
+# Names in class, id or role that mark an element as no part of the text, unless it holds most of a page.
+BOILERPLATE_NAMES = set(
     "ad ads adsense advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies"
     " disqus footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo promotion related"
-    " share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
+    " share sharing sidebar social sponsor sponsored subscribe toolbar widget"
+    " ad-banner ad-container cookie-banner cookie-consent cookie-notice comment-list comments-area nav-menu related-articles"
+    " related-posts share-buttons sharing-buttons site-footer site-header social-links social-share".split()
 )
+# Names say nothing against these: `<body class="sidebar">` tells of a page with a sidebar.
+NEVER_NAMED = {"html", "body", *ARTICLE, "h1", "h2", "h3", "h4", "h5", "h6"}
 
 
 class _Element:
-    __slots__ = ("tag", "branch", "dropped", "article")
+    __slots__ = ("tag", "branch", "dropped", "article", "marked", "length")
 
     def __init__(self, tag: str, attributes: str, parent: _Element | None):
-        names = " ".join("".join(m) for m in _NAMES.findall(attributes)).lower() if "=" in attributes else ""
-        words = set(re.split(r"[^a-z]+", names))
+        names = " ".join("".join(m) for m in _NAMES.findall(attributes)).lower().split() if "=" in attributes else []
         inside = parent is not None and parent.article
         self.tag = tag
-        self.branch = (parent.branch + "/" if parent else "") + ".".join([tag, *names.split()])
+        self.branch = (parent.branch + "/" if parent else "") + ".".join([tag, *names])
+        self.dropped = tag in BOILERPLATE_ELEMENTS or parent is not None and parent.dropped
+        self.article = inside or tag in ARTICLE or "main" in names and "role" in attributes.lower()
         # A header inside an article holds its title.
-        marked = tag in BOILERPLATE_ELEMENTS or tag == "header" and not inside or bool(words & BOILERPLATE_WORDS)
-        self.dropped = marked or parent is not None and parent.dropped
-        self.article = inside or tag in ARTICLE or "main" in words and "role" in attributes.lower()
+        named = tag not in NEVER_NAMED and not BOILERPLATE_NAMES.isdisjoint(names)
+        self.marked = parent.marked if parent else ()  # this element and those around it that may be boilerplate
+        if named or tag == "form" or tag == "header" and not inside:
+            self.marked += (self,)
+        self.length = 0  # of the text in a marked element
+
+
+def _drop_marked(blocks: list[tuple[_Element, str]]) -> None:
+    """Drop marked elements, but for those around most of the text, which the style tree judges."""
+    blocks = [(e, len(t)) for e, t in blocks if not e.dropped]
+    if not any(e.marked for e, _ in blocks):
+        return
+    for element, length in blocks:
+        for m in element.marked:
+            m.length += length
+    most = sum(length for _, length in blocks) / 2
+    for element, _ in blocks:
+        element.dropped = any(m.length <= most for m in element.marked)
 
 
 def page_blocks(page: str) -> list[tuple[_Element, str]]:
@@ -102,6 +123,7 @@ def page_blocks(page: str) -> list[tuple[_Element, str]]:
                 stack.pop()
             stack.append(_Element(tag, m["attributes"], stack[-1]))
     close_block()
+    _drop_marked(blocks)
     return blocks
 
 

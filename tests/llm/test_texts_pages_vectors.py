@@ -102,6 +102,17 @@ def test_template_text_inside_articles_goes(spark):
     assert main_texts(spark, [page.format(i) for i in range(20)]) == {i: f"Title {i}\n\nText {i}" for i in range(20)}
 
 
+def test_names_do_not_cost_a_page_its_text(spark):
+    text = "<h1>Title</h1><p>A long text about one thing.</p><h2 id='related-work'>Related</h2><h2 class='related'>Work</h2>"
+    around = [
+        "<body class='has-sidebar'>{}</body>", "<body class='sidebar'>{}</body>", "<article class='post category-social'>{}</article>",
+        "<main class='widget'>{}</main>", "<body><form id='aspnetForm'><nav>Home</nav>{}<div class='ad'>Buy</div></form></body>",
+        "<div class='widget'>{}<div class='share'>Share</div></div>", "<div>{}<form>Sign up</form><div class='big ad'>Buy</div></div>",
+    ]
+    expected = "Title\n\nA long text about one thing.\n\nRelated\n\nWork"
+    assert main_texts(spark, [a.format(text) for a in around]) == dict.fromkeys(range(len(around)), expected)
+
+
 def test_urls_get_the_longest_rule(spark):
     rules = spark.createDataFrame([("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("x.org", "", "block"), (None, "/", "block")], "host string, path string, verdict string")
     cases = {
