@@ -155,8 +155,12 @@ def _entropy(nodes: DataFrame, feature: str) -> DataFrame:
 
 
 def template_branches(pages: DataFrame, html_col: str = "html") -> DataFrame:
-    """`(host, branches)`: the branches of low importance in each host's style tree."""
-    nodes = pages.select("host", F.explode(_style_nodes(F.col(html_col))).alias("n")).select("host", "n.*")
+    """`(host, branches)`: the branches of low importance in each host's style tree.
+
+    Pages that say the same count once, or a much copied text would pass for a template.
+    """
+    distinct = pages.select("host", _style_nodes(F.col(html_col)).alias("nodes")).distinct()
+    nodes = distinct.select("host", F.explode("nodes").alias("n")).select("host", "n.*")
     both = _entropy(nodes, "content").join(_entropy(nodes, "style").drop("pages"), ["host", "branch"])
     low = both.filter(F.greatest("content", "style") < MIN_IMPORTANCE)
     return low.groupBy("host").agg(F.collect_list("branch").alias("branches"))

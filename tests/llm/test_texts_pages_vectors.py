@@ -113,6 +113,13 @@ def test_names_do_not_cost_a_page_its_text(spark):
     assert main_texts(spark, [a.format(text) for a in around]) == dict.fromkeys(range(len(around)), expected)
 
 
+def test_copies_of_a_page_are_no_template(spark):
+    numbers = [0] * 160 + list(range(1, 41))
+    for around in ("div", "article"):
+        page = f"<{around}><p>Text {{0}}</p><div class='strap'>Read more on our site</div></{around}>"
+        assert main_texts(spark, [page.format(n) for n in numbers]) == {i: f"Text {n}" for i, n in enumerate(numbers)}
+
+
 def test_urls_get_the_longest_rule(spark):
     rules = spark.createDataFrame([("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("x.org", "", "block"), (None, "/", "block")], "host string, path string, verdict string")
     cases = {
