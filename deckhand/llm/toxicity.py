@@ -109,9 +109,10 @@ class ToxicityModel(NamedTuple):
     bias: float
 
 
-def label_posteriors(votes: np.ndarray, annotated: np.ndarray, prior: float, rounds: int = 20) -> np.ndarray:
+def label_posteriors(votes: np.ndarray, annotated: np.ndarray, weight: np.ndarray, rounds: int = 20) -> np.ndarray:
     """Probability that each text is toxic, from which voters fired (rows: texts, columns: voters).
 
+    Each text stands for `weight` texts like it.
     A silent voter abstains; one more voter fires where all others are silent.
     The annotators' 0 or 1 counts as the vote of two more, who can err too.
     Expectation-maximisation estimates each voter's firing rates on toxic and on
@@ -121,13 +122,15 @@ def label_posteriors(votes: np.ndarray, annotated: np.ndarray, prior: float, rou
     """
     silent = votes.max(axis=1, initial=0) == 0
     votes = np.column_stack([votes, silent, annotated == 1, annotated == 0]).astype(float)
+    prior = (weight * annotated).sum() / weight.sum()
     p = np.where(annotated == 1, 0.9, 0.02)
     for _ in range(rounds):
-        totals = np.array([1 - p, p])
+        totals = np.array([1 - p, p]) * weight
         rates = (totals @ votes + [[0.1]] * 2) / (totals.sum(axis=1, keepdims=True) + 1)
         rest = votes.copy()
         for side in (p > 0.5, p <= 0.5):
-            rest[side] -= votes[side].sum(axis=0) / max(1, side.sum())
+            rest[side] -= weight[side] @ votes[side] / max(1, weight[side].sum())
+        rest *= np.sqrt(weight)[:, None]
         scale = np.sqrt((rest**2).sum(axis=0)) + 0.1
         together = np.clip((rest.T @ rest) / np.outer(scale, scale), 0, 1) ** 2
         np.fill_diagonal(together, 1)
@@ -157,12 +160,16 @@ def fit_linear(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float =
     return w
 
 
-def train_toxicity_model(labelled: DataFrame, max_documents: int = TRAINING_DOCUMENTS) -> ToxicityModel:
+def train_toxicity_model(
+    labelled: DataFrame, max_documents: int = TRAINING_DOCUMENTS, class_sizes: dict[int, int] | None = None
+) -> ToxicityModel:
     """Learn from `(text, toxic)`, `toxic` being 0 or 1; rows without text or label are ignored.
 
     Uses about `max_documents` texts of each class at most, chosen by a hash of
-    the text. Only these texts' counts of at most `TERMS` terms reach the
-    driver. Without a toxic or without a clean text the score is the share of
+    the text. Where `labelled` is itself a sample, `class_sizes` tells how many
+    clean (0) and toxic (1) texts it was drawn from, so that scores follow the
+    real share of toxic texts. Only the chosen texts' counts of at most `TERMS`
+    terms reach the driver. Without a toxic or without a clean text the score is the share of
     toxic texts, 0 for an empty table.
     """
     ship_deckhand(labelled.sparkSession)
@@ -192,8 +199,9 @@ def train_toxicity_model(labelled: DataFrame, max_documents: int = TRAINING_DOCU
     table = sample.select("toxic", features("text").alias("x")).toArrow()
     y = table.column("toxic").to_numpy()
     x = np.concatenate([c.flatten().to_numpy() for c in table.column("x").chunks]).reshape(len(y), -1).astype(float)
-    weight = np.where(y == 1, 1 / shares[1], 1 / shares[0])
-    posterior = label_posteriors(x > 0, y, (weight * y).sum() / weight.sum())
+    drawn_from = sizes | (class_sizes or {})
+    weight = np.where(y == 1, drawn_from[1] / (toxic * shares[1]), drawn_from[0] / (clean * shares[0]))
+    posterior = label_posteriors(x > 0, y, weight)
     w = fit_linear(x, posterior, weight)
     return ToxicityModel(terms, w[:-1], float(w[-1]))
 
@@ -218,6 +226,6 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     chance = F.pmod(F.xxhash64("doc_id", "toxic"), F.lit(1_000_000)) / F.lit(1e6)
     share = F.coalesce(*[F.when(F.col("toxic") == k, min(1.0, TRAINING_DOCUMENTS / n)) for k, n in sizes.items()], F.lit(0.0))
     chosen = broadcast_if_small(known.filter(chance < share).select("doc_id", "toxic"))
-    model = train_toxicity_model(docs.join(chosen, "doc_id").select("text", "toxic"))
+    model = train_toxicity_model(docs.join(chosen, "doc_id").select("text", "toxic"), class_sizes=sizes)
     scored = docs.select("doc_id", held_out(1, 3).alias("held_out"), toxicity_score(model, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))

@@ -69,6 +69,25 @@ def test_toxicity_of_odd_texts(spark):
     assert texts.select(toxicity.toxicity_score(one_class, F.col("text")).alias("s")).agg(F.max("s")).first()[0] < 0.01
 
 
+def test_toxicity_does_not_depend_on_sampling(spark):
+    # Made-up texts: an invented insult marks most toxic texts and stands in some clean ones.
+    plain = "what a fine day for walk number seven along the river".split()
+    draw = np.random.default_rng(5)
+    rows = []
+    for i in range(6000):
+        toxic = int(i % 10 == 0)
+        rows.append((" ".join([*draw.choice(plain, 12), *["zorgle"] * (draw.random() < (0.8 if toxic else 0.04))]), toxic))
+    toxic, clean = [r for r in rows if r[1]], [r for r in rows if not r[1]]
+    table = lambda r: spark.createDataFrame(r, "text string, toxic int")
+    sizes = {0: len(clean), 1: len(toxic)}
+    whole = toxicity.train_toxicity_model(table(rows))
+    texts = spark.createDataFrame([("what a fine zorgle",), ("what a fine walk",), ("zorgle zorgle",), ("",)], "text string")
+    scores = lambda model: np.array([r.s for r in texts.select(toxicity.toxicity_score(model, F.col("text")).alias("s")).collect()])
+    sampled = toxicity.train_toxicity_model(table(toxic + clean[: len(toxic)]), class_sizes=sizes)
+    again = toxicity.train_toxicity_model(table(rows), max_documents=len(toxic))
+    assert np.abs(scores(whole) - scores(sampled)).max() < 0.1 and np.abs(scores(whole) - scores(again)).max() < 0.1
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{{}}</style><script>var a="<p>no</p>";</script></head><body>
 <header>Site name</header><nav><ul><li><a href="/">Home</a></li></ul></nav><!-- <p>hidden</p> --><div class="cookie-notice">We use cookies</div>
 <{tag}><h1>Title &amp; {n}</h1><p>First <b>bold</b>
