@@ -6,7 +6,9 @@ a block (block-max WAND): a passage whose bounds cannot reach the threshold is
 skipped, then blocks are, and only what is left is scored. An item's scores are
 scaled so that a passage with all its words gets 1. All items above the
 threshold are retrieved, and a match is confirmed when the passage also shares
-enough word trigrams with both the item's question and its answer.
+enough word trigrams with both the item's question and its answer; a part of
+one or two words must occur whole. Items too short for scores to tell are looked
+up as exact sequences of words.
 
 Passages are twice as long as the longest item and overlap by half, so every
 occurrence of an item lies whole in one of them.
@@ -29,7 +31,7 @@ from deckhand.session import read_table, ship_deckhand
 
 SCORE_FROM = 0.6
 OVERLAP_FROM = 0.5
-MIN_ITEM_WORDS = 8  # shorter items occur in clean texts by chance
+MIN_ITEM_WORDS = 8  # shorter items must occur word for word
 BLOCK_ITEMS = 16
 GRAM_WORDS = 3
 MAX_INDEX_WORDS = 2_000_000  # words of items per index; more items make more indexes
@@ -48,8 +50,14 @@ class ItemIndex(NamedTuple):
     item: np.ndarray  # per posting
     score: np.ndarray
     longest: int  # item, in words
-    questions: list[np.ndarray]  # trigram hashes per item
-    answers: list[np.ndarray]
+    questions: list[tuple[int, np.ndarray]]  # per item: the words in a shingle, 3 or all there are, and shingle hashes
+    answers: list[tuple[int, np.ndarray]]
+
+
+class PhraseIndex(NamedTuple):
+    ids: list[Any]
+    id_type: T.DataType
+    phrases: dict[int, dict[int, list[int]]]  # number of words, then their hash: the items
 
 
 def _hashes(texts: list[str | None]) -> list[np.ndarray]:
@@ -89,7 +97,7 @@ def build_index(rows: list, id_type: T.DataType) -> ItemIndex | None:
     new = np.flatnonzero(np.concatenate([[True], (term[1:] != term[:-1]) | (block[1:] != block[:-1])]))
     block_max = np.maximum.reduceat(score, new)
     blocks_of = np.searchsorted(term[new], np.arange(len(terms) + 1))
-    grams = lambda h: np.unique(word_shingles(h, GRAM_WORDS))
+    grams = lambda h: (min(GRAM_WORDS, len(h)), np.unique(word_shingles(h, GRAM_WORDS)))
     return ItemIndex(
         [rows[i][0] for i in kept], id_type, terms, np.maximum.reduceat(block_max, blocks_of[:-1]), blocks_of, block[new],
         block_max, np.append(new, len(term)), item, score, int(length.max()),
@@ -97,6 +105,17 @@ def build_index(rows: list, id_type: T.DataType) -> ItemIndex | None:
     )
 
 
+def build_phrases(rows: list, id_type: T.DataType) -> PhraseIndex | None:
+    """Index of the `(id, question, answer)` rows too short for `build_index`; None when there are none."""
+    ids, phrases = [], {}
+    for (item, *_), question, answer in zip(rows, _hashes([r[1] for r in rows]), _hashes([r[2] for r in rows])):
+        words = np.concatenate([question, answer])
+        if 0 < len(words) < MIN_ITEM_WORDS:
+            phrases.setdefault(len(words), {}).setdefault(int(word_shingles(words, len(words))[0]), []).append(len(ids))
+            ids.append(item)
+    return PhraseIndex(ids, id_type, phrases) if ids else None
+
+
 def search(index: ItemIndex, query: np.ndarray, term: np.ndarray, queries: int) -> tuple[np.ndarray, ...]:
     """`(query, item, score)` of all items that reach `SCORE_FROM`.
 
@@ -117,8 +136,10 @@ def search(index: ItemIndex, query: np.ndarray, term: np.ndarray, queries: int)
     return pairs[found] // len(index.ids), pairs[found] % len(index.ids), score[found]
 
 
-def _overlap(grams: np.ndarray, passage: np.ndarray) -> float:
-    return float(np.isin(grams, passage).mean()) if len(grams) else 1.0
+def _overlaps(parts: list[tuple[int, np.ndarray]], passage: np.ndarray) -> list[float]:
+    """The share of each part's shingles that a passage, given by its word hashes, holds; 1 for a part without words."""
+    shingles = {width: word_shingles(passage, width) for width in {width for width, _ in parts} if width}
+    return [float(np.isin(grams, shingles[width]).mean()) if width else 1.0 for width, grams in parts]
 
 
 def _match_texts(texts: pa.Array, index: ItemIndex):
@@ -140,27 +161,47 @@ def _match_texts(texts: pa.Array, index: ItemIndex):
         for p, item, score in zip(*search(index, key // len(index.terms), key % len(index.terms), passages[-1])):
             i = int(np.searchsorted(passages, p, "right")) - 1
             begin = block.first[i] + (p - passages[i]) * stride
-            grams = word_shingles(hashes[begin : min(begin + 2 * stride, block.first[i + 1])], GRAM_WORDS)
-            overlaps = _overlap(index.questions[item], grams), _overlap(index.answers[item], grams)
+            words = hashes[begin : min(begin + 2 * stride, block.first[i + 1])]
+            overlaps = _overlaps([index.questions[item], index.answers[item]], words)
             if min(overlaps) >= OVERLAP_FROM:
                 found[i][item] = max(found[i].get(item, (0.0,)), (float(score), *overlaps))
         yield from found
 
 
-def build_indexes(items: DataFrame, id_col: str = "item_id") -> list[ItemIndex]:
+def _match_phrases(texts: pa.Array, index: PhraseIndex):
+    """Like `_match_texts`, for items that occur word for word."""
+    keys = {words: np.array(list(found), np.uint64) for words, found in index.phrases.items()}
+    for block in word_blocks(texts, NOT_ALPHANUMERIC):
+        found: list[dict[int, tuple]] = [{} for _ in range(len(block.first) - 1)]
+        hashes = block.hashes()
+        text_of = np.repeat(np.arange(len(found)), np.diff(block.first))
+        for words, wanted in keys.items():
+            if len(hashes) < words:
+                continue
+            runs = word_shingles(hashes, words)
+            at = np.flatnonzero(np.isin(runs, wanted) & (text_of[: len(runs)] == text_of[words - 1 :]))
+            for i, run in set(zip(text_of[at].tolist(), runs[at].tolist())):
+                found[i].update(dict.fromkeys(index.phrases[words][run], (1.0, 1.0, 1.0)))
+        yield from found
+
+
+def build_indexes(items: DataFrame, id_col: str = "item_id") -> list[ItemIndex | PhraseIndex]:
     """Indexes of items with the columns `id_col`, `question` and `answer`, of bounded size each.
 
-    Items without text, or with fewer than `MIN_ITEM_WORDS` words, are left out.
+    Items without words are left out.
     """
     rows = items.select(id_col, F.coalesce("question", F.lit("")).alias("q"), F.coalesce("answer", F.lit("")).alias("a"))
     words = rows.agg(F.sum(F.size(F.split(F.concat_ws(" ", "q", "a"), r"\s+")))).first()[0] or 0
     parts = math.ceil(words / MAX_INDEX_WORDS)
     part = F.pmod(F.xxhash64("q", "a"), F.lit(max(parts, 1)))
-    built = [build_index(rows.filter(part == k).collect(), items.schema[id_col].dataType) for k in range(parts)]
+    built, id_type = [], items.schema[id_col].dataType
+    for k in range(parts):
+        chosen = rows.filter(part == k).collect()
+        built += [build_index(chosen, id_type), build_phrases(chosen, id_type)]
     return [index for index in built if index]
 
 
-def _finder(index: ItemIndex):
+def _finder(index: ItemIndex | PhraseIndex):
     row = T.StructType().add("item_id", index.id_type)
     for name in ("score", "question_overlap", "answer_overlap"):
         row = row.add(name, "double")
@@ -168,13 +209,13 @@ def _finder(index: ItemIndex):
 
     @F.arrow_udf(T.ArrayType(row))
     def match(texts: pa.Array) -> pa.Array:
-        found = _match_texts(texts, index)
+        found = (_match_phrases if isinstance(index, PhraseIndex) else _match_texts)(texts, index)
         return pa.array([[dict(zip(names, (index.ids[k], *v))) for k, v in sorted(x.items())] for x in found], kind)
 
     return match
 
 
-def find_items(indexes: list[ItemIndex], text: Column) -> Column:
+def find_items(indexes: list[ItemIndex | PhraseIndex], text: Column) -> Column:
     """Array of the items found in a text: `item_id`, `score`, `question_overlap`, `answer_overlap`.
 
     The array is empty for clean, empty and null texts.

@@ -78,13 +78,25 @@ def test_benchmark_items_are_found_whole_and_slightly_changed(spark):
     docs = make(spark, rows)
     indexes = decontamination.build_indexes(benchmark)
     found = docs.select("doc_id", F.explode(decontamination.find_items(indexes, F.col("text"))).alias("m"))
-    assert sorted((r.doc_id, r.m.item_id) for r in found.collect()) == [(1, 2), (1, 2), (2, 3)]
+    assert sorted((r.doc_id, r.m.item_id) for r in found.collect()) == [(1, 2), (1, 2), (2, 3), (7, 99)]
     clean = decontamination.drop_contaminated(docs, benchmark)
-    assert clean.columns == docs.columns and sorted(r.doc_id for r in clean.collect()) == [3, 4, 5, 6, 7]
+    assert clean.columns == docs.columns and sorted(r.doc_id for r in clean.collect()) == [3, 4, 5, 6]
     assert decontamination.drop_contaminated(docs, benchmark.limit(0)).count() == len(rows)
     assert decontamination.drop_contaminated(docs.limit(0), benchmark).count() == 0
 
 
+def test_short_items_and_short_answers_are_found(spark):
+    items = [(n, " ".join(sentence(3000 + n, n))) for n in range(1, 16)]
+    texts = decontamination.questions_and_answers(spark.createDataFrame(items, "item_id int, text string"))
+    asked = (50, "Which city is the capital of France and lies on the Seine", "Paris")
+    benchmark = texts.unionByName(spark.createDataFrame([asked], texts.schema))
+    filler = " ".join(sentence(6, 50))
+    rows = [(n, f"{filler} {text.upper()}, {filler}", "a") for n, text in items] + [(50, f"{filler} {asked[1]}? {asked[2]}. {filler}", "a")]
+    rows += [(60, f"{filler} {asked[1]}? Rome.", "a"), (61, items[4][1].rsplit(" ", 1)[0], "a"), (62, items[4][1].rsplit(" ", 1)[1], "a")]
+    found = make(spark, rows).select("doc_id", F.explode(decontamination.find_items(decontamination.build_indexes(benchmark), F.col("text"))).alias("m"))
+    assert sorted((r.doc_id, r.m.item_id) for r in found.collect()) == [(n, n) for n in [*range(1, 16), 50]]
+
+
 def test_index_search_equals_scoring_every_item(spark):
     import numpy as np
 
