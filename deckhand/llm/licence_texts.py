@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from importlib import resources
+
 _PERMISSIVE_WARRANTY = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT
 LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL
 THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT,
@@ -63,3 +65,9 @@ derived from this software without specific prior written permission.
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC0-1.0", "Released under CC0 1.0."),
 ]
+
+
+def long_licence_texts() -> list[tuple[str, str]]:
+    """The licences kept as files, each named by its identifier."""
+    files = sorted(resources.files("deckhand.llm").joinpath("licence_files").iterdir(), key=lambda f: f.name)
+    return [(f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in files]

@@ -1,6 +1,6 @@
 """Find texts that are a known licence, or a known licence notice.
 
-Texts are brought into one canonical form: lower case, no copyright lines, one
+Texts are brought into one canonical form: lower case, no title or copyright lines, one
 spelling for words that licences write in several ways, and single spaces in
 place of punctuation. The digest of that form is looked up among the digests of
 known licences by a hash join. Whole texts are compared, so a text that merely
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deckhand.llm.licence_texts import LICENCE_TEXTS
+from deckhand.llm.licence_texts import LICENCE_TEXTS, long_licence_texts
 from deckhand.llm.tables import broadcast_if_small
 from deckhand.session import checkpoint, read_table
 
@@ -25,12 +25,17 @@ EQUIVALENT_SPELLINGS = [
     ("non infringement", "noninfringement"), ("organisation", "organization"), ("per cent", "percent"), ("whilst", "while"),
     ("wilful", "willful"), ("ver", "version"), ("v2", "version 2"), ("v3", "version 3"), ("https", "http"),
 ]
-COPYRIGHT_LINE = r"(?m)^[^\p{L}\n]*(?:copyright\b|\(c\)|©)[^\n]*(?:\d{4}|<year>|\(c\)|©)[^\n]*$"
+COPYRIGHT_LINE = r"(?m)^[^\p{L}\n]*(?:copyright\b|\(c\)|©)[^\n]*(?:\d{4}|<year>|\[y\w+\]|\(c\)|©)[^\n]*$"
+# A first line of nothing but a licence's name.
+TITLE_LINE = (
+    r"\A[^\p{L}\p{N}]*+(?=[^\n]*\blicen[sc]e\b)(?:(?:the|mit|expat|isc|0bsd|bsd|zero|clause|new|revised|simplified|modified|or"
+    r"|apache|artistic|mozilla|gnu|lesser|library|general|public|free|documentation|version|licen[sc]e|v?\d[\d.]*)\b[^\p{L}\p{N}\n]*+)++\n"
+)
 
 
 def canonical_text(text: Column) -> Column:
     """The form in which licence texts are compared; null stays null."""
-    bare = F.regexp_replace(F.lower(text), COPYRIGHT_LINE, " ")
+    bare = F.regexp_replace(F.regexp_replace(F.lower(text), COPYRIGHT_LINE, " "), TITLE_LINE, " ")
     words = F.concat(F.lit(" "), F.regexp_replace(bare, r"[^\p{L}\p{N}]+", " "), F.lit(" "))
     for found, one in EQUIVALENT_SPELLINGS:
         words = F.replace(words, F.lit(f" {found} "), F.lit(f" {one} "))
@@ -48,7 +53,7 @@ def licence_digest(text: Column) -> Column:
 
 def known_licences(spark: SparkSession) -> DataFrame:
     """The built-in licences and notices as `(licence, text)`."""
-    return spark.createDataFrame(LICENCE_TEXTS, "licence string, text string")
+    return spark.createDataFrame(LICENCE_TEXTS + long_licence_texts(), "licence string, text string")
 
 
 def find_licences(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -171,3 +171,13 @@ def test_licences_match_whole_texts_in_other_spellings(spark):
     found = sorted((r.doc_id, r.line, r.licence) for r in licences.find_licences(docs, known).collect())
     assert found == [(1, 0, "MIT"), (3, 2, "MIT"), (7, 1, "CC-BY-NC-4.0"), (7, 1, "CC-BY-NC-4.0")]
     assert licences.find_licences(docs.limit(0), known).count() == licences.find_licences(docs, known.limit(0)).count() == 0
+
+
+def test_long_licences_and_other_titles_match(spark):
+    names = "Apache-2.0 CC0-1.0 GPL-2.0 GPL-3.0 LGPL-2.1 LGPL-3.0 MPL-2.0".split()
+    texts = dict(licences.long_licence_texts())
+    rows = [(i, texts[name].replace("[yyyy] [name of copyright owner]", "2024 Someone"), "a") for i, name in enumerate(names)]
+    title, body = next(t for name, t in licences.LICENCE_TEXTS if name == "MIT").split("\n", 1)
+    rows += [(20, "The MIT License (MIT)\n\n" + body, "a"), (21, body, "a"), (22, "# " + title + "\n" + body, "a"), (23, "About a license\n" + body, "a")]
+    found = licences.find_licences(make(spark, rows), licences.known_licences(spark)).filter("line = 0").collect()
+    assert sorted((r.doc_id, r.licence) for r in found) == [*enumerate(names), (20, "MIT"), (21, "MIT"), (22, "MIT")]
