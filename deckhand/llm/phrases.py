@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +31,7 @@ from deckhand.llm.words import mix, word_blocks
 from deckhand.session import checkpoint, read_table, ship_deckhand
 
 GROUP_SUFFIXES = 1 << 18  # that a group of subtrees holds at a time
+MERGED_SUFFIXES = 1 << 20  # that a task merges before it sends them
 SLICES = 64  # of each language's phrases, ranked apart before the best are ranked together
 
 _PIECE_ENDS = np.zeros(256, bool)
@@ -134,9 +136,23 @@ def _suffix_reader(frequent: tuple[str, ...], pairs_shared: tuple[str, ...], max
                 for k in range(max_words):
                     at = pa.array(begin + k, mask=length <= k)
                     rows[f"w{k + 1}"] = words.spelled.take(at).cast("string")
-                yield pa.record_batch({**rows, "n": n})
-
-    return read
+                yield pa.table({**rows, "n": n, "pair": pairs[begin], "leaf": leaf[first]})
+
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The same suffix of many texts as one row; suffixes that begin alike lie together, which packs them well."""
+        held: list[pa.Table] = []
+        for rows in chain(read(batches), [None]):
+            held += [rows] if rows else []
+            if held and (rows is None or sum(map(len, held)) > MERGED_SUFFIXES):
+                table = pa.concat_tables(held)
+                held = []
+                _, first, same = np.unique(table["leaf"].to_numpy(), return_index=True, return_inverse=True)
+                n = np.bincount(same, table["n"].to_numpy(), len(first)).astype(np.int64)
+                order = np.argsort(table["pair"].to_numpy()[first])
+                table = table.drop_columns(["n", "pair", "leaf"]).take(pa.array(first[order]))
+                yield from table.append_column("n", pa.array(n[order])).combine_chunks().to_batches()
+
+    return merged
 
 
 def _subtree_counter(max_words: int, min_count: int):
