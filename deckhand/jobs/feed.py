@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from deckhand.functions.keys import as_date, at_least_a_day_late, whole_hours_after
 from deckhand.operators.chains import walk_chains
 from deckhand.plans import daily
-from deckhand.schemas import CARD_FIELDS, PAGE_SCHEMA
+from deckhand.schemas import CARD_FIELDS
 from deckhand.session import checkpoint, read_table, storage_root
 from deckhand.sinks import keyed, storage
 from deckhand.sources import feed_log as fl
+from deckhand.sources.pages import parse_pages
 
 # The first day of the recorded fetch log, the default day of the fetch jobs.
 FETCH_DAY = _dt.date(2026, 10, 31)
@@ -55,8 +56,7 @@ def _accepted_bodies(log: DataFrame) -> DataFrame:
 def explode_page_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per card element of every accepted usable page, with the nine known fields."""
     pages = _accepted_bodies(feed(spark, tables_dir))
-    parsed = pages.select("run_day", "url", F.from_json("body", PAGE_SCHEMA).alias("p"))
-    exploded = parsed.select("run_day", "url", F.posexplode("p.cards").alias("element", "card"))
+    exploded = parse_pages(pages).select("run_day", "url", F.posexplode("cards").alias("element", "card"))
     return exploded.select(
         "run_day", "url", F.col("element").cast("int").alias("element"),
         *[F.col("card").getField(c).alias(c) for c in CARD_FIELDS],

@@ -25,7 +25,7 @@ from deckhand.functions.keys import day_dir, day_partition_spec
 from deckhand.operators.serving import ServingWidthError, conform_serving
 from deckhand.schemas import CATALOG_COLUMNS, CURATED_SCHEMA, PARTITION_KEYS, RAW_LINE_SCHEMA, SERVING_COLUMNS
 from deckhand.session import delete_own_path, list_dirs, path_exists
-from deckhand.sources.feed_log import parsed_body
+from deckhand.sources.feed_log import page_cards, parsed_body
 
 RAW, CATALOG, CURATED, SERVING = "raw", "catalog", "curated", "serving"
 FORMATS = ("json", "parquet", "orc", "csv")
@@ -98,15 +98,18 @@ def write_raw(pages: DataFrame, root: str, day) -> str:
 
 
 def read_raw(spark: SparkSession, root: str, day) -> DataFrame:
-    """One day's landed pages, parsed with the declared page schema.
+    """One day's landed pages, with the declared fields of every card.
 
-    A line that is not JSON fails the read. A field whose value has another type
-    than declared is null, and the rest of its card is kept.
+    A line that is not JSON fails the read. Cards are read one by one (see
+    `page_cards`), so an element that is no card leaves the others as they are.
     """
-    line = F.col("value")
-    whole = F.when(parsed_body(line).isNotNull(), line).otherwise(F.raise_error(F.lit("a landed page is not JSON")))
-    lines = spark.read.text(day_dir(zone(root, RAW), day))
-    return lines.select(F.from_json(whole, RAW_LINE_SCHEMA, {"mode": "PERMISSIVE"}).alias("p")).select("p.*")
+    broken = F.raise_error(F.lit("a landed page is not JSON")).cast("variant")
+    lines = spark.read.text(day_dir(zone(root, RAW), day)).select(F.coalesce(parsed_body(F.col("value")), broken).alias("v"))
+    envelope = [f for f in RAW_LINE_SCHEMA if f.name != "page"]
+    return lines.select(
+        *[F.try_variant_get("v", f"$.{f.name}", f.dataType.simpleString()).alias(f.name) for f in envelope],
+        F.struct(page_cards(F.col("v"), "$.page").alias("cards")).alias("page"),
+    )
 
 
 # ---------------------------------------------------------- curated snapshots

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deckhand.schemas import CARD_SCHEMA
+
 FEED_LOG_COLUMNS = [
     "fetch_id", "run_day", "start_url", "page_no", "url",
     "status", "fetched_at", "elapsed_ms", "next_url", "body",
@@ -32,24 +34,37 @@ def dedupe_fetch_log(log: DataFrame) -> DataFrame:
     return log.dropDuplicates(["fetch_id"])
 
 
+# Stands after a body while it is parsed; only a body that is one whole document leaves it in second place.
+_END = "end of the body"
+
+
 def parsed_body(body: Column) -> Column:
     """The body as a VARIANT; null when it is not one complete JSON document.
 
-    The parser stops after the first document and ignores what follows. Text
-    after it, or a second document, shows when the body is put into an array
-    and into an object: then one of the two no longer parses, or the array has
-    another length. An object may repeat a member name; the last one counts.
+    The parser stops after the first document and ignores what follows, so the
+    body is parsed as the first of two elements, and the second must be in its
+    place. An object may repeat a member name; the last one counts.
     """
     SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
-    member = F.try_parse_json(F.concat(F.lit('{"v":'), body, F.lit("}")))
-    single = F.size(F.try_variant_get(listed, "$", "array<variant>")) == 1
-    return F.when(single & member.isNotNull(), F.try_variant_get(member, "$.v", "variant"))
+    pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_END}"]')))
+    second = F.try_variant_get(pair, "$[1]", "string") == _END
+    return F.when(second & F.try_variant_get(pair, "$[2]", "variant").isNull(), F.try_variant_get(pair, "$[0]", "variant"))
 
 
-def cards_array(v: Column) -> Column:
+def cards_array(v: Column, path: str = "$") -> Column:
     """The `cards` member as an array of VARIANT; null when absent, null or not an array."""
-    return F.try_variant_get(v, "$.cards", "array<variant>")
+    return F.try_variant_get(v, f"{path}.cards", "array<variant>")
+
+
+def page_cards(v: Column, path: str = "$") -> Column:
+    """The `cards` member as an array of cards with the known fields.
+
+    Each element is read on its own: one that is null or not an object becomes a card
+    of nulls, a field of another type than declared is null, and the other cards
+    keep what they have.
+    """
+    fields = lambda card: [F.try_variant_get(card, f"$.{f.name}", f.dataType.simpleString()).alias(f.name) for f in CARD_SCHEMA]
+    return F.transform(cards_array(v, path), lambda card: F.struct(*fields(card)))
 
 
 def with_body_checks(log: DataFrame) -> DataFrame:

@@ -8,8 +8,10 @@ import json
 from pyspark.sql import functions as F
 
 from deckhand.jobs import analytics, feed, snapshots
+from deckhand.plans import daily
 from deckhand.sinks import keyed, storage
 from deckhand.sources import feed_log, pages
+from deckhand.sources.http_pages import FETCH_SCHEMA
 
 
 def run_twice(spark, scratch, sf001, name, change, job):
@@ -104,3 +106,23 @@ def test_requests_are_answered_from_the_newly_published_table(spark, scratch, sf
         assert snapshots.list_cards(spark, path, root=f"{folder}/root").count() == returned
         assert snapshots.search_cards(spark, path, " meadow ", root=f"{folder}/root").count() == returned
         assert storage.read_serving(spark, f"{folder}/root").count() == rows
+
+
+def test_odd_elements_leave_the_other_cards_of_a_page(spark, scratch):
+    """Numbers, strings, lists and nulls among the cards, made up for the test."""
+    cards = '{"id":"a","name":"Moss","subtypes":["Elf",null],"imageUrl":"http://x/a"},null,7,"b",[1],{"id":"c","name":5,"subtypes":"x","imageUrl":"http://x/c"}'
+    url, at = "http://feed/1", dt.datetime(2026, 10, 31, 5)
+    row = (1, dt.date(2026, 10, 31), url, 1, url, 200, at, 5, None, '{"cards":[' + cards + "]}")
+    tables = f"{scratch}/odd-elements"
+    spark.createDataFrame([row], FETCH_SCHEMA).write.parquet(f"{tables}/feed_pages.parquet")
+
+    found = {r.element: r for r in feed.explode_page_cards(spark, tables).collect()}
+    assert sorted(found) == [0, 1, 2, 3, 4, 5]
+    assert (found[0].name, found[0].subtypes, found[5].id, found[5].name, found[5].subtypes) == ("Moss", ["Elf", None], "c", "5", None)
+    assert all(found[i].id is None and found[i].name is None for i in (1, 2, 3, 4))
+
+    root = f"{scratch}/odd-elements-root"
+    assert [r.n_elements for r in feed.land_raw_day(spark, tables, root=root).collect()] == [6]
+    served = daily.run_daily(spark, feed.feed(spark, tables), root, "2026-10-31", catalog_table="odd_catalog", serving_table="odd_cards")
+    assert sorted(r.name for r in served.collect()) == ["5", "Moss"]
+    assert spark.table("odd_catalog").count() == 6
