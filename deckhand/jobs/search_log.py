@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from deckhand.functions.keys import utc_date
 from deckhand.functions.text import js_trim, normalize_term
+from deckhand.operators.related import WIDE_FROM, related_items
 from deckhand.schemas import ROUTE_SEARCH
 from deckhand.session import read_table
 
@@ -73,14 +74,15 @@ def new_clients_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return g.select("day", "active", "new", (F.col("active") - F.col("new")).alias("returning"))
 
 
-def client_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Sessions per client: requests separated by more than `gap_seconds` start a new session.
+def session_requests(spark: SparkSession, tables_dir: str, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Every request with the start of its client's session and its normalized search term, null when blank.
+
+    Requests of a client separated by more than `gap_seconds` start a new session.
 
     Sessions are first cut within each client's hour (UTC), so one very
     active client is spread over many tasks; the per-hour pieces, at most 24
     per client and day, are then chained across hour boundaries per client,
-    and every request is tagged with its session start before the final
-    aggregation.
+    and every request is tagged with its session start.
     """
     hour = F.floor(F.unix_micros("requested_at") / F.lit(3_600_000_000))
     reqs = requests(spark, tables_dir).select(
@@ -110,8 +112,12 @@ def client_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = SES
     )
     starts = chained.groupBy("client_id", "session").agg(F.min("p_start").alias("session_start"))
     tags = chained.join(starts, ["client_id", "session"]).select("client_id", "hour", "piece", "session_start")
-    tagged = local.join(tags, ["client_id", "hour", "piece"])
-    return tagged.groupBy("client_id", "session_start").agg(
+    return local.join(tags, ["client_id", "hour", "piece"])
+
+
+def client_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Start, end, requests and distinct terms of every client session."""
+    return session_requests(spark, tables_dir, gap_seconds).groupBy("client_id", "session_start").agg(
         F.max("requested_at").alias("session_end"),
         F.count("*").alias("requests"),
         F.count(F.when(F.col("route") == ROUTE_SEARCH, 1)).alias("searches"),
@@ -119,6 +125,14 @@ def client_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = SES
     ).select("client_id", "session_start", "session_end", "requests", "searches", "distinct_terms")
 
 
+def related_searches(spark: SparkSession, tables_dir: str, top: int = 5, wide_from: int = WIDE_FROM) -> DataFrame:
+    """For each search term, the terms most often searched in the same client session."""
+    tagged = session_requests(spark, tables_dir).filter(F.col("nterm").isNotNull())
+    session = F.struct("client_id", "session_start").alias("group")
+    found = related_items(tagged.select(session, F.col("nterm").alias("item")).distinct(), top, wide_from)
+    return found.select(F.col("item").alias("term"), "rank", "related", F.col("shared").alias("sessions"))
+
+
 def top_search_terms(spark: SparkSession, tables_dir: str, top: int = 10) -> DataFrame:
     """The most requested normalized terms of each day."""
     s = searches(spark, tables_dir).filter(F.col("nterm") != "")

@@ -27,7 +27,7 @@ from deckhand.operators.serving import (
 )
 from deckhand.plans import daily
 from deckhand.schemas import CATALOG_COLUMNS, CURATED_COLUMNS, PARTITION_KEYS, STANDARD_RARITIES
-from deckhand.session import read_table, storage_root
+from deckhand.session import checkpoint, read_table, storage_root
 from deckhand.sinks import keyed, storage
 
 # Days the demo catalog's jobs default to: the last day of the card history,
@@ -79,15 +79,13 @@ def replay_day_from_raw(spark: SparkSession, tables_dir: str, day=REPLAY_DAY, ro
     return daily.refresh_serving(spark, curated, r)
 
 
-def backfill_history(spark: SparkSession, tables_dir: str, fmt: str = "json", root: str | None = None) -> DataFrame:
-    """Rebuild the curated snapshot (and catalog partition) of every landed day in one job.
+def curate_days(spark: SparkSession, snap: DataFrame, root: str, fmt: str = "json") -> list[_dt.date]:
+    """Write the curated snapshot of every day in `snap` in one job; returns those days.
 
     One partitioned write with dynamic partition overwrite replaces exactly the
     days it produces rows for; days whose rows are all imageless get an empty
-    folder of their own, so a stale snapshot cannot survive a backfill.
+    folder of their own, so a stale snapshot cannot survive.
     """
-    r = storage_root(spark, root)
-    snap = snapshots(spark, tables_dir)
     keyed = with_day_keys(snap).drop("day_path", "file_name")
     curated = ops.curated_rows(keyed, keep=PARTITION_KEYS)
     w = (
@@ -99,17 +97,67 @@ def backfill_history(spark: SparkSession, tables_dir: str, fmt: str = "json", ro
     )
     if fmt == "csv":
         w = w.options(**storage.CSV_WRITE_OPTIONS)
-    w.save(storage.zone(r, storage.CURATED))
-    all_days = [row["run_day"] for row in snap.select("run_day").distinct().collect()]
-    full_days = {row["run_day"] for row in keyed.filter(has_value(F.col("imageUrl"))).select("run_day").distinct().collect()}
+    w.save(storage.zone(root, storage.CURATED))
+    served = F.coalesce(F.bool_or(has_value(F.col("imageUrl"))), F.lit(False))
+    days = {row["run_day"]: row["served"] for row in snap.groupBy("run_day").agg(served.alias("served")).collect()}
     empty = spark.createDataFrame([], storage.CURATED_SCHEMA)
-    for d in sorted(set(all_days) - full_days):
-        storage.write_curated(empty, r, d, fmt)
+    for d in sorted(d for d, full in days.items() if not full):
+        storage.write_curated(empty, root, d, fmt)
+    return sorted(days)
+
+
+def backfill_history(spark: SparkSession, tables_dir: str, fmt: str = "json", root: str | None = None) -> DataFrame:
+    """Rebuild the curated snapshot (and catalog partition) of every landed day in one job."""
+    r = storage_root(spark, root)
+    snap = snapshots(spark, tables_dir)
+    days = curate_days(spark, snap, r, fmt)
     publish_catalog_history(spark, snap, r)
-    hist = storage.read_curated_history(spark, r, fmt)
-    return hist.select(partition_date().alias("run_day"), *CURATED_COLUMNS).filter(
-        F.col("run_day").isin(all_days)
+    return _curated_days(spark, r, days, fmt)
+
+
+def _curated_days(spark: SparkSession, root: str, days: list[_dt.date], fmt: str = "json") -> DataFrame:
+    """The stored curated rows of some days, with their run day."""
+    hist = storage.read_curated_history(spark, root, fmt)
+    return hist.select(partition_date().alias("run_day"), *CURATED_COLUMNS).filter(F.col("run_day").isin(days))
+
+
+def _day_digests(curated: DataFrame) -> DataFrame:
+    """Rows per run day and a sum of their hashes, which tell two versions of a day apart whatever their order."""
+    digest = F.sum(F.xxhash64(*CURATED_COLUMNS).cast("decimal(38)"))
+    return curated.groupBy("run_day").agg(F.count("*").alias("rows"), digest.alias("digest"))
+
+
+def repair_late_days(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Complete the curated snapshots of days with pages that arrived a day or more late.
+
+    Only late days whose stored snapshot lacks rows are written again, with their
+    catalog partitions; other folders are not touched, so a second repair writes
+    nothing. The serving table is published anew if the last day was repaired.
+    Returns each late day with its late pages and its curated rows before and after.
+    """
+    r = storage_root(spark, root)
+    snap = snapshots(spark, tables_dir)
+    late = at_least_a_day_late(F.col("fetched_at"), F.col("run_day"))
+    on_time = has_value(F.col("imageUrl")) & ~late
+    report = snap.groupBy("run_day").agg(
+        F.countDistinct(F.when(late, F.col("page"))).alias("late_pages"), F.count_if(on_time).alias("rows_before"), F.bool_or(late).alias("late")
     )
+    report = checkpoint(report)
+    days = [row["run_day"] for row in report.filter("late").collect()]
+    wanted = _day_digests(ops.curated_rows(snap.filter(F.col("run_day").isin(days)), keep=["run_day"]))
+    stored = _day_digests(_curated_days(spark, r, days))
+    differs = F.struct("w.rows", "w.digest").eqNullSafe(F.struct("s.rows", "s.digest"))
+    stale = [row["run_day"] for row in wanted.alias("w").join(stored.alias("s"), "run_day", "full").filter(~differs).collect()]
+    if stale:
+        arrived = snap.filter(F.col("run_day").isin(stale))
+        curate_days(spark, arrived, r)
+        publish_catalog_history(spark, arrived, r)
+        last = report.agg(F.max("run_day")).first()[0]
+        if last in stale:
+            daily.refresh_serving(spark, storage.read_curated(spark, r, last), r)
+    after = _curated_days(spark, r, days).groupBy("run_day").agg(F.count("*").alias("rows_after"))
+    repaired = report.filter("late").join(after, "run_day", "left").fillna(0, ["rows_after"])
+    return repaired.select("run_day", "late_pages", "rows_before", "rows_after")
 
 
 def publish_catalog_history(spark: SparkSession, snap: DataFrame, root: str, table: str = daily.CATALOG_TABLE) -> None:

@@ -7,9 +7,8 @@ where the last committed micro-batch ended:
   sink, whose commit log makes each micro-batch land exactly once;
 * keyed results (card registry, fetch health, search counts) are streaming
   aggregations whose state lives in the checkpoint; every micro-batch writes
-  the keys it changed into its own `batch_id=N` folder (overwritten if the
-  batch is replayed, so a replay changes nothing), and readers take the
-  newest version of every key.
+  the keys it changed to an upsert store (`sinks.upserts`), from which readers
+  take the newest version of every key.
 """
 
 from __future__ import annotations
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from deckhand.operators.cleaning import curated_exprs, has_value
+from deckhand.sinks import upserts
 from deckhand.sources import feed_log as fl
 
 
@@ -31,24 +31,13 @@ def _start(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet", part
 
 
 def _upsert_sink(df: DataFrame, path: str, checkpoint: str, once: bool = True) -> StreamingQuery:
-    """Write the keys changed by each micro-batch to `path/batch_id=N`, idempotently."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-
+    """Write the keys changed by each micro-batch to the upsert store under `path`."""
+    write = lambda batch, batch_id: upserts.write_batch(batch, path, batch_id)
     w = df.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if once else w
     return w.start()
 
 
-def latest_versions(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """The newest written version of every key of an upsert sink."""
-    updates = spark.read.parquet(path)
-    cols = [c for c in updates.columns if c not in keys and c != "batch_id"]
-    newest = updates.groupBy(*keys).agg(F.max_by(F.struct(*cols), "batch_id").alias("_v"))
-    return newest.select(*keys, "_v.*")
-
-
 # -------------------------------------------------------------- landing
 
 
@@ -90,9 +79,10 @@ def clean_cards(stream: DataFrame, out: str, checkpoint: str, once: bool = True)
 def card_registry(stream: DataFrame, out: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Keyed card registry; the version of the latest run day wins whatever the arrival order."""
     cards = stream.filter(F.col("id").isNotNull())
-    newest_first = F.struct("run_day", (-F.col("page")).alias("np"), (-F.col("pos")).alias("npos"))
+    # The smallest is the first row of the latest day; rows in one place go by their content, null first.
+    first = F.struct((-F.unix_date("run_day")).alias("d"), "page", "pos", "name", "imageUrl", "rarity")
     agg = cards.groupBy("id").agg(
-        F.max_by(F.struct("name", "imageUrl", "rarity"), newest_first).alias("v"),
+        F.min(first).alias("v"),
         F.min("run_day").alias("first_seen"),
         F.max("run_day").alias("last_seen"),
         F.collect_set("run_day").alias("days"),
@@ -128,21 +118,24 @@ def fetch_health(stream: DataFrame, out: str, checkpoint: str, once: bool = True
 
 
 def search_counts(stream: DataFrame, out: str, checkpoint: str, once: bool = True, minutes: int = 10) -> StreamingQuery:
-    """Requests, errors and clients per route and tumbling window of request time.
+    """Requests and errors per tumbling window of request time, route and client; see `search_windows`.
 
     Repeated log lines count once. There is no watermark: every request id seen
-    is kept as state, so a request logged days late still updates its window.
+    is kept as state, so a request logged days late still updates its window. Each
+    client of a window has a state row of its own, so none grows with their number.
     """
     unique = stream.dropDuplicates(["request_id"])
-    win = F.window("requested_at", f"{minutes} minutes")
-    agg = unique.groupBy(win.alias("w"), "route").agg(
+    agg = unique.groupBy(F.window("requested_at", f"{minutes} minutes").alias("w"), "route", "client_id").agg(
         F.count("*").alias("requests"),
         F.count(F.when(F.col("status") == 500, 1)).alias("errors"),
-        F.collect_set("client_id").alias("c"),
-    )
-    out_df = agg.select(
-        F.col("w.start").alias("window_start"), "route", "requests", "errors",
-        F.size("c").cast("long").alias("clients"),
     )
+    out_df = agg.select(F.col("w.start").alias("window_start"), "route", "client_id", "requests", "errors")
     return _upsert_sink(out_df, out, checkpoint, once)
 
+
+def search_windows(spark: SparkSession, path: str) -> DataFrame:
+    """Requests, errors and clients per window and route, from what `search_counts` has written."""
+    clients = upserts.latest_versions(spark, path, ["window_start", "route", "client_id"])
+    return clients.groupBy("window_start", "route").agg(
+        F.sum("requests").alias("requests"), F.sum("errors").alias("errors"), F.count("*").alias("clients")
+    )

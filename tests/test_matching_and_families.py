@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from deckhand.jobs import analytics, search_match, snapshots
 from deckhand.operators import cards as card_ops
+from deckhand.operators.families import connected_families
 from deckhand.operators.name_index import close_strings, match_counts
 from deckhand.operators.near_dups import near_duplicates
 from deckhand.operators.rarity_model import LABELS, predict_rarity
@@ -170,3 +171,21 @@ def test_rarity_model_beats_majority_on_held_out_cards(spark, sf01):
     majority = Counter(r.rarity for r in scored).most_common(1)[0][1] / len(scored)
     assert accuracy >= majority + 0.05
     assert {r.predicted for r in pred.collect()} <= set(LABELS)
+
+
+def test_half_of_all_cards_in_one_family(spark):
+    """Small limits make every large key hot; chains and one very common key are made up."""
+    members = [(f"c{i:04d}", "common") for i in range(500)] + [(f"c{i:04d}", f"chain {i // 5}") for i in range(490, 700)]
+    members += [(f"c{i + 4:04d}", f"chain {i // 5}") for i in range(600, 650, 5)] + [(f"d{i:03d}", None) for i in range(40)]
+    members += [(f"e{i:03d}", f"pair {i // 2}") for i in range(200)] + [(f"e{i:03d}", f"next {(i + 1) // 2}") for i in range(100)]
+    rows = spark.createDataFrame(members, "id string, key string")
+    group = {}
+    for i, _ in members:
+        group[i] = {i}
+    for key in {k for _, k in members if k}:
+        merged = set().union(*(group[i] for i, k in members if k == key))
+        group.update(dict.fromkeys(merged, merged))
+    wanted = {i: (min(g), len(g)) for i, g in group.items()}
+    for hot_rows in (20, 10_000):
+        found = connected_families(rows, hot_rows=hot_rows).collect()
+        assert len(found) == len(wanted) and {r.id: (r.family, r.family_size) for r in found} == wanted
