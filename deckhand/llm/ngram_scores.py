@@ -27,15 +27,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deckhand.llm.elias_fano import EliasFano, encode
-from deckhand.llm.shared_arrays import mapped_parts, pack, share
+from deckhand.llm.shared_arrays import mapped_parts, pack, share, stored
 from deckhand.llm.words import mix, word_blocks
-from deckhand.session import checkpoint, read_table, ship_deckhand
+from deckhand.session import read_table, ship_deckhand
 
 ORDER = 3
 MIN_COUNT = 2  # of phrases in the trie; single words are all kept
 DISCOUNT = 0.75
-PART_NODES = 4_000_000
+PART_NODES = 1_000_000
 STEPS = 4096  # of quantised probabilities in a power of ten
+MANY = 255
 END = mix(np.array([0x656E64], np.uint64))[0]  # the token that ends every text
 
 _VALUES = 10.0 ** (-np.arange(1 << 16) / STEPS)
@@ -69,14 +70,17 @@ class Level:
     def __init__(self, names: tuple[str, ...]):
         self.parts = mapped_parts(names)
         self.firsts = np.array([p["first"][0] for p in self.parts])
-        self.begin = np.cumsum([0, *(len(p["n"]) for p in self.parts)])
         self.keys = [EliasFano(p, "keys") for p in self.parts]
+        self.begin = np.cumsum([0, *(k.size for k in self.keys)])
         self.pointers = [EliasFano(p, "pointers") if "pointers_low" in p else None for p in self.parts]
 
     def counts(self, nodes: np.ndarray) -> np.ndarray:
         out = np.zeros(len(nodes), np.int64)
         for i, at in _by_part(self.begin[:-1], nodes):
-            out[at] = self.parts[i]["n"][nodes[at] - self.begin[i]]
+            part, place = self.parts[i], nodes[at] - self.begin[i]
+            out[at] = part["n"][place]
+            many = at[out[at] == MANY]
+            out[many] = part["many_n"][np.searchsorted(part["many"], nodes[many] - self.begin[i])]
         return out
 
     def words(self, hashes: np.ndarray) -> np.ndarray:
@@ -184,8 +188,10 @@ def _follower_counter(levels: tuple[tuple[str, ...], ...], min_count: int):
     return count
 
 
-def _small(counts: np.ndarray) -> np.ndarray:
-    return counts.astype(np.uint32 if counts.max() < 1 << 32 else np.uint64)
+def _counts(n: np.ndarray) -> dict[str, np.ndarray]:
+    """Counts in a byte each; those of `MANY` and more also stand in a list with their places."""
+    many = np.flatnonzero(n >= MANY)
+    return {"n": np.minimum(n, MANY).astype(np.uint8), "many": many, "many_n": n[many]}
 
 
 def _packed(arrays: dict[str, np.ndarray]) -> pa.Table:
@@ -196,10 +202,10 @@ def _build_words(rows: pa.Table) -> pa.Table:
     key = rows["key"].to_numpy().view(np.uint64)
     order = np.argsort(key)
     key = key[order]
-    return _packed({"first": key[:1], **encode("keys", key - key[0]), "n": _small(rows["n"].to_numpy()[order])})
+    return _packed({"first": key[:1], **encode("keys", key - key[0]), **_counts(rows["n"].to_numpy()[order])})
 
 
-def _follower_builder(above: tuple[str, ...]):
+def _follower_builder(above: tuple[str, ...], last_level: bool):
     def build(rows: pa.Table) -> pa.Table:
         context, word, n = (rows[c].to_numpy() for c in ("context", "word", "n"))
         order = np.lexsort((word, context))
@@ -214,7 +220,7 @@ def _follower_builder(above: tuple[str, ...]):
         rest[context[begin] - context[0]] = _quantised(1 - np.add.reduceat(own, begin))
         pointers = np.searchsorted(context, np.arange(context[0], context[-1] + 2))
         arrays = {"first": context[:1], **encode("keys", keys), **encode("pointers", pointers)}
-        return _packed({**arrays, "rest": rest, "p": _quantised(own), "n": _small(n)})
+        return _packed({**arrays, "rest": rest, "p": _quantised(own), **({} if last_level else _counts(n))})
 
     return build
 
@@ -228,21 +234,21 @@ def train_ngrams(texts: DataFrame, order: int = ORDER, min_count: int = MIN_COUN
     """
     ship_deckhand(texts.sparkSession)
     texts = texts.select(F.col(text_col).cast("string").alias("text"))
-    words = checkpoint(texts.mapInArrow(_count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")))
+    words = stored(texts.mapInArrow(_count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")))
     distinct, tokens = words.agg(F.count("*"), F.sum("n")).first()
     nodes = distinct
     bits = max(0, math.ceil(math.log2(max(1, distinct) / PART_NODES)))
     part = F.shiftrightunsigned("key", 64 - bits) if bits else F.lit(0)
     levels = (share(words.groupBy(part.alias("part")).applyInArrow(_build_words, "data binary")),)
-    for _ in range(order - 1):
+    for k in range(2, order + 1):
         found = texts.mapInArrow(_follower_counter(levels, min_count), "context long, word long, n long")
         found = found.groupBy("context", "word").agg(F.sum("n").alias("n"))
-        found = checkpoint(found.filter(F.col("n") >= min_count))
+        found = stored(found.filter(F.col("n") >= min_count))
         kept = found.count()
         # Neighbouring contexts go to the same part.
         width = math.ceil(max(1, nodes) / math.ceil(max(1, kept) / PART_NODES))
         part = F.floor(F.col("context") / width).alias("part")
-        levels += (share(found.groupBy(part).applyInArrow(_follower_builder(levels[-1]), "data binary")),)
+        levels += (share(found.groupBy(part).applyInArrow(_follower_builder(levels[-1], k == order), "data binary")),)
         nodes = kept
     return NgramModel(levels, tokens or 0, distinct)
 

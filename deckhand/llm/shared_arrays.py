@@ -1,24 +1,23 @@
 """Arrays that Spark tasks build and every executor maps into its memory.
 
 Each part of a large structure is packed by the task that builds it and written
-to the shared folder. An executor fetches the files once, unpacks them next to
-where Spark put them, and all its Python workers map the same pages. No part
-passes through the driver's memory.
+to a file in the shared folder. An executor fetches the files once, and all its
+Python workers map them. No part passes through the driver's memory.
 """
 
 from __future__ import annotations
 
 import functools
 import math
-import os
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from deckhand.session import ensure_checkpoint_dir
 
@@ -30,44 +29,52 @@ def pack(arrays: dict[str, np.ndarray]) -> bytes:
     columns = {k: pa.LargeListArray.from_arrays(pa.array([0, len(v)], pa.int64()), pa.array(v)) for k, v in arrays.items()}
     batch = pa.RecordBatch.from_pydict(columns)
     out = pa.BufferOutputStream()
-    with pa.ipc.new_file(out, batch.schema) as writer:
+    with pa.ipc.new_stream(out, batch.schema) as writer:
         writer.write_batch(batch)
     return out.getvalue().to_pybytes()
 
 
+@contextmanager
+def _shuffles_dropped(spark: SparkSession) -> Iterator[None]:
+    """Shuffle files go as soon as the query that made them ends."""
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(key, "false")
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """A table written to the shared folder and read back, which cuts its lineage and takes less disk than a checkpoint."""
+    folder = f"{ensure_checkpoint_dir(df.sparkSession)}/table-{uuid.uuid4().hex}"
+    with _shuffles_dropped(df.sparkSession):
+        df.write.option("compression", "zstd").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def share(parts: DataFrame) -> tuple[str, ...]:
     """Send the packed arrays in the column `data` to all executors; `mapped_parts` finds them by the names returned."""
     spark = parts.sparkSession
     folder = f"{ensure_checkpoint_dir(spark)}/arrays-{uuid.uuid4().hex}"
-    parts.select("data").write.option("compression", "uncompressed").parquet(folder)
-    files = spark.read.schema("data binary").parquet(folder).inputFiles()
+    # The text writer puts the bytes of a string into the file as they are: each file is one value and a line end.
+    with _shuffles_dropped(spark):
+        parts.select(F.col("data").cast("string")).write.option("maxRecordsPerFile", 1).text(folder)
+    files = spark.read.text(folder).inputFiles()
     for f in files:
         spark.sparkContext.addFile(f)
     return tuple(f.rsplit("/", 1)[-1] for f in files)
 
 
-def _unpacked(name: str) -> Iterator[str]:
-    """Local files with the packed arrays of a fetched file, written by the first worker that asks."""
-    path = SparkFiles.get(name)
-    table = pq.ParquetFile(path)
-    for i in range(table.num_row_groups):
-        for j in range(table.metadata.row_group(i).num_rows):
-            target = f"{path}.{i}-{j}"
-            if not os.path.exists(target):
-                own = f"{target}.{uuid.uuid4().hex}"
-                with open(own, "wb") as f:
-                    f.write(table.read_row_group(i)["data"][j].as_buffer())
-                os.replace(own, target)
-            yield target
-
-
 @functools.lru_cache(maxsize=16)
 def mapped_parts(names: tuple[str, ...]) -> list[dict[str, np.ndarray]]:
     """The arrays of every part, in the order of their first array's first value."""
     parts = []
-    for path in (p for name in names for p in _unpacked(name)):
-        batch = pa.ipc.open_file(pa.memory_map(path)).get_batch(0)
-        parts.append({k: batch.column(k).values.to_numpy() for k in batch.schema.names})
+    for file in (pa.memory_map(SparkFiles.get(name)) for name in names):
+        if file.size():  # a task without rows may leave an empty file
+            batch = pa.ipc.open_stream(file).read_next_batch()
+            parts.append({k: batch.column(k).values.to_numpy() for k in batch.schema.names})
     return sorted(parts, key=lambda p: next(iter(p.values()))[0])
 
 
