@@ -26,9 +26,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from deckhand.llm.shared_arrays import find_counts, share_counts
+from deckhand.llm.shared_arrays import find_counts, share_counts, stored
 from deckhand.llm.words import mix, word_blocks
-from deckhand.session import checkpoint, read_table, ship_deckhand
+from deckhand.session import read_table, ship_deckhand
 
 GROUP_SUFFIXES = 1 << 18  # that a group of subtrees holds at a time
 MERGED_SUFFIXES = 1 << 20  # that a task merges before it sends them
@@ -196,13 +196,13 @@ def count_phrases(docs: DataFrame, min_count: int, max_words: int, text_col: str
     texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
     counted = texts.mapInArrow(_count_words, "lang string, word string, key long, n long")
     counted = counted.groupBy("lang", "word", "key").agg(F.sum("n").alias("n"))
-    counted = checkpoint(counted.filter(F.col("word").isNull() | (F.col("n") >= min_count)))
+    counted = stored(counted.filter(F.col("word").isNull() | (F.col("n") >= min_count)))
     totals = counted.filter(F.col("word").isNull()).select("lang", "n")
     words = counted.filter(F.col("word").isNotNull())
     frequent = share_counts(words.groupBy("key").agg(F.sum("n").alias("n")))
 
     pairs = texts.mapInArrow(_pair_counter(frequent), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    pairs = checkpoint(pairs.filter(F.col("n") >= min_count))
+    pairs = stored(pairs.filter(F.col("n") >= min_count))
     groups = math.ceil((pairs.agg(F.sum("n")).first()[0] or 1) / GROUP_SUFFIXES)
     columns = ", ".join(f"w{k + 1} string" for k in range(max_words))
     reader = _suffix_reader(frequent, share_counts(pairs), max_words, groups)
@@ -210,7 +210,7 @@ def count_phrases(docs: DataFrame, min_count: int, max_words: int, text_col: str
     nodes = suffixes.groupBy("part").applyInArrow(_subtree_counter(max_words, min_count), "lang string, phrase string, words int, n long")
     nodes = nodes.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("f")).filter(F.col("f") >= min_count)
     single = words.select("lang", F.col("word").alias("phrase"), F.lit(1).alias("words"), F.col("n").alias("f"))
-    return checkpoint(single.unionByName(nodes)), totals
+    return stored(single.unionByName(nodes)), totals
 
 
 def _spans(rows: DataFrame, name: str, spans: F.Column) -> DataFrame:
