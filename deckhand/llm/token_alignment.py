@@ -18,7 +18,6 @@ import functools
 import hashlib
 import os
 import re
-import uuid
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -29,8 +28,8 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from deckhand.llm.shared_arrays import find_counts, share_counts
-from deckhand.session import ensure_checkpoint_dir, read_table, ship_deckhand
+from deckhand.llm.shared_arrays import find_counts, share_counts, stored
+from deckhand.session import read_table, ship_deckhand
 
 BATCH_BYTES = 1 << 25  # of texts whose distinct words are encoded together
 BLOCK_BYTES = 1 << 22  # of texts aligned together
@@ -335,9 +334,7 @@ def alignment_summary(docs: DataFrame, byte_level_file: str, piece_file: str, te
 
     added = ["n_a", "n_b", "n_groups", "n_links", "groups_sha256", "n_best", "count_sum"]
     kept = [c for c in docs.columns if c not in added and c != text_col]
-    folder = f"{ensure_checkpoint_dir(spark)}/alignment-{uuid.uuid4().hex}"
-    docs.select(F.struct(*kept).alias("row"), summary(F.col(text_col)).alias("s")).write.option("compression", "zstd").parquet(folder)
-    aligned = spark.read.parquet(folder)
+    aligned = stored(docs.select(F.struct(*kept).alias("row"), summary(F.col(text_col)).alias("s")))
 
     counts = aligned.select(F.explode("s.pairs").alias("key")).groupBy("key").agg(F.count("*").alias("n"))
     best = F.max("n").over(Window.partitionBy(F.floor(F.col("key") / sizes[1])))
