@@ -54,6 +54,8 @@ BOILERPLATE_NAMES = set(
 # Names say nothing against these: `<body class="sidebar">` tells of a page with a sidebar.
 NEVER_NAMED = {"html", "body", *ARTICLE, "h1", "h2", "h3", "h4", "h5", "h6"}
 
+HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6", "th", "caption", "figcaption", "dt"})
+
 
 class _Element:
     __slots__ = ("tag", "branch", "dropped", "article", "marked", "length")
@@ -166,13 +168,25 @@ def template_branches(pages: DataFrame, html_col: str = "html") -> DataFrame:
     return low.groupBy("host").agg(F.collect_list("branch").alias("branches"))
 
 
+def _kept_blocks(blocks: list[tuple[_Element, str]], low: set[str]) -> list[tuple[_Element, str]]:
+    """The blocks that are no template.
+
+    A site's articles may share headings, such as "Ingredients"; one in an article stays if what follows it does.
+    """
+    kept, follows = [], False
+    for element, text in reversed(blocks):
+        follows = not element.dropped and (element.branch not in low or follows and element.article and element.tag in HEADINGS)
+        if follows:
+            kept.append((element, text))
+    return kept[::-1]
+
+
 @F.arrow_udf(T.StringType())
 def _main_text(pages: pa.Array, templates: pa.Array) -> pa.Array:
     out = []
     for page, low in zip(pages.to_pylist(), templates.to_pylist()):
         blocks = page_blocks(page or "")
-        low = set(low or ())
-        kept = [(e, t) for e, t in blocks if not e.dropped and e.branch not in low]
+        kept = _kept_blocks(blocks, set(low or ()))
         has_article = any(e.article for e, _ in kept)
         out.append("\n\n".join(t for e, t in kept if e.article or not has_article))
     return pa.array(out, pa.string())
