@@ -10,6 +10,8 @@ block; only each query's best few leave a block.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -119,7 +121,8 @@ def nearest_neighbours(
     whole numbers. Ties go to the smaller id. Rows without a usable vector or
     without an id take no part, and vectors of different lengths never meet. Of
     equal vectors only the smallest ids can be among the nearest, so just these
-    are searched. A query that meets fewer rows than asked for gets fewer.
+    are searched. A query that meets fewer rows than asked for in its buckets is
+    compared with all rows, in blocks.
     """
     ship_deckhand(vectors.sparkSession)
     rows = vectors.filter(F.col(id_col).isNotNull() & usable(F.col(vector_col))).select(
@@ -134,7 +137,17 @@ def nearest_neighbours(
     sizes = broadcast_if_small(sizes)
     stored = stored.join(sizes, "bucket").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
     asked = asked.join(sizes, "bucket").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    met = stored.unionByName(asked).groupBy("bucket", "block").applyInArrow(_compare(neighbours), "query_id long, id long, score double")
+    compare = lambda rows: rows.groupBy("bucket", "block").applyInArrow(_compare(neighbours), "query_id long, id long, score double")
+    met = checkpoint(compare(stored.unionByName(asked)).distinct())
+    enough = met.groupBy("query_id").count().filter(F.col("count") >= neighbours).select(F.col("query_id").alias("id"))
+    short = checkpoint(rows.filter("is_query").join(enough, "id", "left_anti"))
+    if not short.isEmpty():
+        # Vectors of one length make a bucket, in as many blocks as all rows ask for.
+        blocks = math.ceil(candidates.count() / BLOCK_ROWS)
+        bucket = (-F.size("vector")).cast(stored.schema["bucket"].dataType).alias("bucket")
+        every = candidates.select("id", "vector", F.lit(False).alias("is_query"), bucket, F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block"))
+        again = short.select("id", "vector", "is_query", bucket, F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+        met = met.unionByName(compare(every.unionByName(again)))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     ranked = met.distinct().withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= neighbours)
     return ranked.select("query_id", "rank", "id", "score")
