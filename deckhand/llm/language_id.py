@@ -196,7 +196,8 @@ def detect_language(model: LanguageModel, text: Column, with_spans: bool = False
     def label(texts: pa.Array) -> pa.Array:
         return _label_texts(texts, model, with_spans)
 
-    return label(text)
+    # Script ranges hold digits and marks as well; a text needs a letter.
+    return label(F.when(text.rlike(r"\p{L}"), text))
 
 
 def _count_grams(batches):
