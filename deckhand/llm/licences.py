@@ -37,6 +37,8 @@ def canonical_text(text: Column) -> Column:
     """The form in which licence texts are compared; null stays null."""
     bare = F.regexp_replace(F.regexp_replace(F.lower(text), COPYRIGHT_LINE, " "), TITLE_LINE, " ")
     words = F.concat(F.lit(" "), F.regexp_replace(bare, r"[^\p{L}\p{N}]+", " "), F.lit(" "))
+    # Stands after many copyright lines, or on a line of its own below them.
+    words = F.replace(words, F.lit(" all rights reserved "), F.lit(" "))
     for found, one in EQUIVALENT_SPELLINGS:
         words = F.replace(words, F.lit(f" {found} "), F.lit(f" {one} "))
     return F.trim(words)

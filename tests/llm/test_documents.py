@@ -181,3 +181,11 @@ def test_long_licences_and_other_titles_match(spark):
     rows += [(20, "The MIT License (MIT)\n\n" + body, "a"), (21, body, "a"), (22, "# " + title + "\n" + body, "a"), (23, "About a license\n" + body, "a")]
     found = licences.find_licences(make(spark, rows), licences.known_licences(spark)).filter("line = 0").collect()
     assert sorted((r.doc_id, r.licence) for r in found) == [*enumerate(names), (20, "MIT"), (21, "MIT"), (22, "MIT")]
+
+
+def test_reserved_rights_do_not_hide_a_licence(spark):
+    title, body = next(t for name, t in licences.LICENCE_TEXTS if name == "MIT").split("\n", 1)
+    notice = "Copyright (c) 2020 Jane Doe\nAll rights reserved.\n\n"  # made up
+    texts = [notice + body, notice + body + "\nYou must also send a postcard."]
+    found = licences.find_licences(make(spark, [(i, t, None) for i, t in enumerate(texts)]), licences.known_licences(spark))
+    assert [(r.doc_id, r.licence) for r in found.filter("line = 0").collect()] == [(0, "MIT")]

@@ -186,3 +186,29 @@ def test_odd_vectors_and_ties(spark):
     found = nearest_neighbours.nearest_neighbours(vectors, F.col("vec_id").isin(0, 9, 20, 25), neighbours=3).orderBy("query_id", "rank").collect()
     assert [(r.query_id, r.rank, r.id) for r in found] == [(0, 1, 1), (0, 2, 2), (0, 3, 3), (9, 1, 0), (9, 2, 1), (9, 3, 2)]
     assert nearest_neighbours.nearest_neighbours(vectors.limit(0), F.lit(True)).count() == 0
+
+
+def test_few_vectors_give_all_neighbours(spark):
+    rows = [(i, [float(i == k) - 0.3 * (i == k + 1) for k in range(6)]) for i in range(6)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest_neighbours.nearest_neighbours(vectors, F.lit(True)).collect()
+    cosine = lambda a, b: float(np.dot(a, b) / np.linalg.norm(a) / np.linalg.norm(b))
+    for i, v in rows:
+        wanted = sorted(((-cosine(v, w), j) for j, w in rows if j != i), key=lambda x: (round(x[0], 12), x[1]))
+        got = sorted((r for r in found if r.query_id == i), key=lambda r: r.rank)
+        assert [r.rank for r in got] == [1, 2, 3, 4, 5]
+        assert np.allclose([r.score for r in got], [-x for x, _ in wanted])
+
+
+def test_headings_that_articles_share_stay(spark):
+    page = "<article><h1>Soup {0}</h1><h2>Ingredients</h2><p>Water {0}</p><table><tr><th>Step</th></tr><tr><td>Boil {0}</td></tr></table><h3>More</h3><div class='strap'>Read on</div></article>"
+    assert main_texts(spark, [page.format(i) for i in range(20)]) == {
+        i: f"Soup {i}\n\nIngredients\n\nWater {i}\n\nStep\n\nBoil {i}" for i in range(20)
+    }
+
+
+def test_digits_and_marks_are_no_language(spark):
+    learned = spark.createDataFrame([("the cat and the dog", "en"), ("\u0627\u0644\u0642\u0637\u0629 \u0648\u0627\u0644\u0643\u0644\u0628", "ar")], "text string, lang string")
+    model = language_id.train_language_model(learned)
+    rows = spark.createDataFrame([("\u0663\u0664\u0665",), ("\u0967\u0968\u0969",), ("\u060c\u061f",), ("12 .",), ("",), (None,)], "text string")
+    assert {tuple(r) for r in rows.select(language_id.detect_language(model, F.col("text")).alias("f")).select("f.language", "f.score").collect()} == {("und", 0.0)}
