@@ -1,8 +1,8 @@
 """Main text of web pages, with the help of a style tree for each site.
 
 Pages of a host share templates. Their element trees are merged into one style
-tree, whose nodes are branches such as `body/div.content/p`. For each node the
-tree keeps how its content and its presentation vary over the host's pages; the
+tree, whose nodes are branches such as `body/div.content/p`, known by a digest.
+For each node the tree keeps how its content and its presentation vary over the host's pages; the
 entropy of either, between 0 and 1, is the node's importance. Template parts
 say the same in the same form on every page and have an importance near 0.
 
@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,7 +32,9 @@ MIN_IMPORTANCE = 0.3
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|noscript|template|textarea|select|svg|iframe|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[/!?][^>]*>|[^<]++|<",
+    # Quotes hold a value only after "=", as in browsers; a tag that never ends takes the rest of the page.
+    r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*+)(?P<attributes>(?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)(?:>|\Z)"
+    r"|<[/!?][^>]*+(?:>|\Z)|[^<]++|<",
     re.I | re.S,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -58,34 +61,39 @@ HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6", "th", "caption", "figc
 
 
 class _Element:
-    __slots__ = ("tag", "branch", "dropped", "article", "marked", "length")
+    __slots__ = ("tag", "branch", "dropped", "article", "marked", "around", "length")
 
     def __init__(self, tag: str, attributes: str, parent: _Element | None):
         names = " ".join("".join(m) for m in _NAMES.findall(attributes)).lower().split() if "=" in attributes else []
         inside = parent is not None and parent.article
         self.tag = tag
-        self.branch = (parent.branch + "/" if parent else "") + ".".join([tag, *names])
+        self.branch = xxh64_intdigest(".".join([tag, *names]), parent.branch if parent else 0) >> 1
         self.dropped = tag in BOILERPLATE_ELEMENTS or parent is not None and parent.dropped
         self.article = inside or tag in ARTICLE or "main" in names and "role" in attributes.lower()
         # A header inside an article holds its title.
         named = tag not in NEVER_NAMED and not BOILERPLATE_NAMES.isdisjoint(names)
-        self.marked = parent.marked if parent else ()  # this element and those around it that may be boilerplate
-        if named or tag == "form" or tag == "header" and not inside:
-            self.marked += (self,)
+        may_go = named or tag == "form" or tag == "header" and not inside
+        self.around = parent.marked if parent else None  # the nearest element around this one that may be boilerplate
+        self.marked = self if may_go else self.around
         self.length = 0  # of the text in a marked element
 
 
-def _drop_marked(blocks: list[tuple[_Element, str]]) -> None:
-    """Drop marked elements, but for those around most of the text, which the style tree judges."""
+def _drop_marked(blocks: list[tuple[_Element, str]], marked: list[_Element]) -> None:
+    """Drop marked elements, but for those around most of the text, which the style tree judges.
+
+    `marked` lists outer elements before those they hold.
+    """
     blocks = [(e, len(t)) for e, t in blocks if not e.dropped]
-    if not any(e.marked for e, _ in blocks):
-        return
     for element, length in blocks:
-        for m in element.marked:
-            m.length += length
+        if element.marked:
+            element.marked.length += length
+    for element in reversed(marked):
+        if element.around:
+            element.around.length += element.length
     most = sum(length for _, length in blocks) / 2
     for element, _ in blocks:
-        element.dropped = any(m.length <= most for m in element.marked)
+        # The elements around this one hold no less text.
+        element.dropped = element.marked is not None and element.marked.length <= most
 
 
 def page_blocks(page: str) -> list[tuple[_Element, str]]:
@@ -95,7 +103,8 @@ def page_blocks(page: str) -> list[tuple[_Element, str]]:
     Character references are decoded and white space becomes one space.
     """
     root = _Element("html", "", None)
-    stack, blocks, text = [root], [], []
+    stack, blocks, text, marked = [root], [], [], []
+    open_tags = Counter()
 
     def close_block() -> None:
         joined = " ".join(html.unescape("".join(text)).split())
@@ -116,20 +125,23 @@ def page_blocks(page: str) -> list[tuple[_Element, str]]:
             continue
         close_block()
         if m["end"]:
-            open_tags = [e.tag for e in stack]
-            if tag in open_tags[1:]:
-                del stack[len(stack) - open_tags[::-1].index(tag) - 1 :]
+            left = open_tags[tag] - 1
+            while open_tags[tag] > left >= 0:
+                open_tags[stack.pop().tag] -= 1
         elif tag not in EMPTY and tag != "html":
             # These end without an end tag where the next one begins, and a paragraph at any block.
             if stack[-1].tag == "p" or stack[-1].tag == tag and tag in ("li", "dt", "dd", "tr", "td", "th", "option"):
-                stack.pop()
+                open_tags[stack.pop().tag] -= 1
             stack.append(_Element(tag, m["attributes"], stack[-1]))
+            open_tags[tag] += 1
+            if stack[-1].marked is stack[-1]:
+                marked.append(stack[-1])
     close_block()
-    _drop_marked(blocks)
+    _drop_marked(blocks, marked)
     return blocks
 
 
-_NODE = T.StructType().add("branch", "string").add("content", "long").add("style", "long")
+_NODE = T.StructType().add("branch", "long").add("content", "long").add("style", "long")
 
 
 @F.arrow_udf(T.ArrayType(_NODE))
@@ -137,7 +149,7 @@ def _style_nodes(pages: pa.Array) -> pa.Array:
     """Per page and branch, a digest of what it says and one of how it is laid out."""
     out = []
     for page in pages.to_pylist():
-        branches: dict[str, list[str]] = {}
+        branches: dict[int, list[str]] = {}
         for element, text in page_blocks(page or ""):
             if not element.dropped:
                 branches.setdefault(element.branch, []).append(text)
@@ -145,7 +157,7 @@ def _style_nodes(pages: pa.Array) -> pa.Array:
         # Layout: how many blocks a branch holds, and about how long they are.
         style = lambda texts: " ".join(str(len(t).bit_length()) for t in texts)
         out.append([{"branch": b, "content": digest("\n".join(t)), "style": digest(style(t))} for b, t in branches.items()])
-    return pa.array(out, pa.list_(pa.struct([("branch", pa.string()), ("content", pa.int64()), ("style", pa.int64())])))
+    return pa.array(out, pa.list_(pa.struct([("branch", pa.int64()), ("content", pa.int64()), ("style", pa.int64())])))
 
 
 def _entropy(nodes: DataFrame, feature: str) -> DataFrame:
@@ -168,7 +180,7 @@ def template_branches(pages: DataFrame, html_col: str = "html") -> DataFrame:
     return low.groupBy("host").agg(F.collect_list("branch").alias("branches"))
 
 
-def _kept_blocks(blocks: list[tuple[_Element, str]], low: set[str]) -> list[tuple[_Element, str]]:
+def _kept_blocks(blocks: list[tuple[_Element, str]], low: set[int]) -> list[tuple[_Element, str]]:
     """The blocks that are no template.
 
     A site's articles may share headings, such as "Ingredients"; one in an article stays if what follows it does.
