@@ -27,6 +27,7 @@ from deckhand.session import read_table, ship_deckhand
 UNDETERMINED = "und"
 SWITCH_PENALTY = 12.0
 TRAINING_DOCUMENTS = 2_000  # labelled texts used per language, about
+PIECE_WORDS = 2_000  # texts of many times as many words are labelled in pieces
 _GRAMS = 1 << 16
 
 # Unicode script ranges: first code point of each range and the script it holds ("" for none).
@@ -100,32 +101,81 @@ def _word_scores(block: Block, model: LanguageModel) -> tuple[np.ndarray, np.nda
     return scores, letters, known
 
 
-def best_languages(scores: np.ndarray, first: np.ndarray, penalty: float = SWITCH_PENALTY) -> np.ndarray:
-    """Viterbi: the best language of each word, for all texts of a block at once.
-
-    Text i holds the rows first[i]:first[i + 1]. Step t handles the t-th word of
-    every text that has one. Ties go to the earlier language.
-    """
+def _steps(first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Texts by falling length, their first words in that order, and how many have a t-th word."""
     lengths = np.diff(first)
     order = np.argsort(-lengths, kind="stable")
-    begins, falling = first[:-1][order], -lengths[order]
-    active = np.searchsorted(falling, -np.arange(int(lengths.max(initial=0))), "left")
+    active = np.searchsorted(-lengths[order], -np.arange(int(lengths.max(initial=0))), "left")
+    return order, first[:-1][order], active
+
+
+def _forward(scores: np.ndarray, first: np.ndarray, total: np.ndarray, penalty: float, came_from: np.ndarray | None = None) -> np.ndarray:
+    """Best sum of scores in each language after the last word of each text, from the sums in `total` before it.
+
+    Step t handles the t-th word of every text that has one. `came_from` receives
+    the language before each word; ties go to the earlier language.
+    """
+    order, begins, active = _steps(first)
+    total = total[order]
     own = np.arange(scores.shape[1], dtype=np.int16)
-    came_from = np.empty(scores.shape, np.int16)
-    total = np.zeros((len(lengths), scores.shape[1]))
     for t, n in enumerate(active):
         rows, now = begins[:n] + t, total[:n]
         top = now.argmax(axis=1)
         entry = now[np.arange(n), top][:, None] - penalty
-        came_from[rows] = np.where(now < entry, top[:, None], own)
+        if came_from is not None:
+            came_from[rows] = np.where(now < entry, top[:, None], own)
         total[:n] = np.maximum(now, entry) + scores[rows]
-    label = total.argmax(axis=1)
-    out = np.empty(len(scores), np.int16)
+    out = np.empty_like(total)
+    out[order] = total
+    return out
+
+
+def _backward(came_from: np.ndarray, first: np.ndarray, label: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+    """Language before the first word of each text that ends in `label`; `out` receives that of each word."""
+    order, begins, active = _steps(first)
+    label = label[order]
     for t in range(len(active) - 1, -1, -1):
         n = active[t]
         rows = begins[:n] + t
-        out[rows] = label[:n]
+        if out is not None:
+            out[rows] = label[:n]
         label[:n] = came_from[rows, label[:n]]
+    before = np.empty_like(label)
+    before[order] = label
+    return before
+
+
+def best_languages(scores: np.ndarray, first: np.ndarray, penalty: float = SWITCH_PENALTY, piece_words: int = PIECE_WORDS) -> np.ndarray:
+    """Viterbi: the best language of each word, for all texts of a block at once.
+
+    Text i holds the rows first[i]:first[i + 1]. Very long texts are cut into
+    pieces that are handled side by side: what a piece adds is found for each
+    language before it, which gives the sums at every cut, and with these
+    the pieces give the same labels as the whole text.
+    """
+    lengths, languages = np.diff(first), scores.shape[1]
+    came_from, out = np.empty(scores.shape, np.int16), np.empty(len(scores), np.int16)
+    if lengths.max(initial=0) <= (languages + 1) * piece_words:
+        total = _forward(scores, first, np.zeros((len(lengths), languages)), penalty, came_from)
+        _backward(came_from, first, total.argmax(axis=1), out)
+        return out
+    pieces = np.maximum(1, -(-lengths // piece_words))
+    text_of = np.repeat(np.arange(len(lengths)), pieces)
+    nth = np.arange(len(text_of)) - (np.cumsum(pieces) - pieces)[text_of]
+    cuts = np.append(first[text_of] + nth * piece_words, first[-1])
+    added = np.empty((len(text_of), languages, languages))
+    for k in range(languages):
+        before = np.full((len(text_of), languages), -np.inf)
+        before[:, k] = 0
+        added[:, k] = _forward(scores, cuts, before, penalty)
+    entry = np.zeros((len(text_of), languages))
+    for p in np.flatnonzero(nth):
+        entry[p] = (entry[p - 1][:, None] + added[p - 1]).max(axis=0)
+    label = _forward(scores, cuts, entry, penalty, came_from).argmax(axis=1)
+    before = np.stack([_backward(came_from, cuts, np.full(len(text_of), k)) for k in range(languages)], axis=1)
+    for p in np.flatnonzero(nth)[::-1]:
+        label[p - 1] = before[p, label[p]]
+    _backward(came_from, cuts, label, out)
     return out
 
 
