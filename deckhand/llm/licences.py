@@ -25,7 +25,18 @@ EQUIVALENT_SPELLINGS = [
     ("non infringement", "noninfringement"), ("organisation", "organization"), ("per cent", "percent"), ("whilst", "while"),
     ("wilful", "willful"), ("ver", "version"), ("v2", "version 2"), ("v3", "version 3"), ("https", "http"),
 ]
-COPYRIGHT_LINE = r"(?m)^[^\p{L}\n]*(?:copyright\b|\(c\)|©)[^\n]*(?:\d{4}|<year>|\[y\w+\]|\(c\)|©)[^\n]*$"
+# Words that make a line more than a statement of who holds the copyright.
+_TERMS = (
+    r"[^\n]*\b(?:is|are|be|may|must|shall|should|not|no|only|any|this|that|use[ds]?|using|commercial\w*|permi[ts]\w*|prohibit\w*|forbid\w*"
+    r"|requir\w*|condition\w*|grant\w*|distribut\w*|redistribut\w*|cop(?:y|ies)|notice|provided|without|warrant\w*|licen[sc]\w*)\b"
+)
+COPYRIGHT_LINE = rf"(?m)^[^\p{{L}}\n]*+(?:copyright\b|\(c\)|©)(?!{_TERMS})[^\n]*(?:\d{{4}}|<year>|\[y\w+\]|\(c\)|©)[^\n]*$"
+# Above the licence a year may be missing, and a statement may run on for some lines.
+COPYRIGHT_HEAD = (
+    rf"\A(?:[^\p{{L}}\p{{N}}(©]*+(?:copyright\b(?!\s+(?:holder|owner)s?\b)|\(c\)|©)(?!{_TERMS})[^\n]*+\n"
+    rf"(?:(?=[^\n]*[\p{{L}}\p{{N}}])(?!{_TERMS})[^\n]++\n){{0,4}}){{1,20}}"
+)
+ADDRESS_LINE = r"\A\s*+[<(]?https?://[^\s]++[^\S\n]*+\n"
 # A first line of nothing but a licence's name.
 TITLE_LINE = (
     r"\A[^\p{L}\p{N}]*+(?=[^\n]*\blicen[sc]e\b)(?:(?:the|mit|expat|isc|0bsd|bsd|zero|clause|new|revised|simplified|modified|or"
@@ -35,7 +46,9 @@ TITLE_LINE = (
 
 def canonical_text(text: Column) -> Column:
     """The form in which licence texts are compared; null stays null."""
-    bare = F.regexp_replace(F.regexp_replace(F.lower(text), COPYRIGHT_LINE, " "), TITLE_LINE, " ")
+    bare = F.lower(text)
+    for part in (COPYRIGHT_HEAD, TITLE_LINE, ADDRESS_LINE, COPYRIGHT_HEAD, COPYRIGHT_LINE):
+        bare = F.regexp_replace(bare, part, " ")
     words = F.concat(F.lit(" "), F.regexp_replace(bare, r"[^\p{L}\p{N}]+", " "), F.lit(" "))
     # Stands after many copyright lines, or on a line of its own below them.
     words = F.replace(words, F.lit(" all rights reserved "), F.lit(" "))

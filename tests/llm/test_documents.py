@@ -189,3 +189,27 @@ def test_reserved_rights_do_not_hide_a_licence(spark):
     texts = [notice + body, notice + body + "\nYou must also send a postcard."]
     found = licences.find_licences(make(spark, [(i, t, None) for i, t in enumerate(texts)]), licences.known_licences(spark))
     assert [(r.doc_id, r.licence) for r in found.filter("line = 0").collect()] == [(0, "MIT")]
+
+
+def test_copyright_statements_of_any_form_do_not_hide_a_licence(spark):
+    title, body = next(t for name, t in licences.LICENCE_TEXTS if name == "MIT").split("\n", 1)
+    body = body.split("\n", 1)[1]
+    # Made-up holders.
+    same = [
+        f"{title}\n\nCopyright (c) 2020 Jane Doe\n\n{body}", f"{title}\n\nCopyright Jane Doe\n\n{body}", f"Copyright Jane Doe\n{body}",
+        f"{title}\nCopyright (c) 2020 The Society of Friends of Long Names and\n  its members in all countries\n\n{body}",
+        f"The MIT License (MIT)\nhttps://opensource.org/licenses/MIT\n\nCopyright (c) 2020 Jane Doe\nCopyright (c) 2021 John Doe\n\n{body}",
+        f"Copyright (c) 2020 Jane Doe\n\n{title}\n\n{body}",
+    ]
+    other = [
+        f"{title}\n\nCopyright Jane Doe, not for commercial use\n\n{body}", f"{title}\n\nCopyright (c) 2020 Jane Doe. You must send a postcard.\n\n{body}",
+        f"{title}\n\nCopyright (c) 2020 Jane Doe\nCommercial use is forbidden.\n\n{body}", f"Copyright notice\n{body}",
+    ]
+    rows = make(spark, [(i, t, None) for i, t in enumerate(same + other)])
+    found = licences.find_licences(rows, licences.known_licences(spark)).filter("line = 0")
+    assert sorted((r.doc_id, r.licence) for r in found.collect()) == [(i, "MIT") for i in range(len(same))]
+
+
+def test_long_texts_below_a_copyright_statement(spark):
+    rows = make(spark, [(1, "Copyright Jane Doe\n" * 200_000, None), (2, "Copyright (c) 2020 Jane\n" + "word\n" * 200_000, None)])
+    assert licences.find_licences(rows, licences.known_licences(spark)).count() == 0

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -212,3 +213,29 @@ def test_digits_and_marks_are_no_language(spark):
     model = language_id.train_language_model(learned)
     rows = spark.createDataFrame([("\u0663\u0664\u0665",), ("\u0967\u0968\u0969",), ("\u060c\u061f",), ("12 .",), ("",), (None,)], "text string")
     assert {tuple(r) for r in rows.select(language_id.detect_language(model, F.col("text")).alias("f")).select("f.language", "f.score").collect()} == {("und", 0.0)}
+
+
+def test_long_texts_are_labelled_in_pieces_like_whole_ones():
+    draw = np.random.default_rng(4)
+    first = np.concatenate([[0], np.cumsum([700, 0, 3, 41, 1, 256, 10])])
+    # Coarse scores, so that many paths tie.
+    for scores in (draw.normal(0, 3, (first[-1], 4)).astype(np.float32), draw.integers(-3, 1, (first[-1], 4)).astype(np.float32)):
+        whole = language_id.best_languages(scores, first, 2.0, piece_words=10_000)
+        for words in (1, 7, 32):
+            assert (language_id.best_languages(scores, first, 2.0, piece_words=words) == whole).all()
+
+
+def test_markup_of_broken_tags_is_no_text():
+    texts = lambda page: [t for _, t in html_extraction.page_blocks(page)]
+    assert texts("""<p>See <a title="5"" href="/">this</a> and <a title='x>y' id=a>that</a></p><p class="a>b">End""") == ["See this and that", "End"]
+    assert texts("<p>1 < 2 & 3 > 2</p><p cla") == ["1 < 2 & 3 > 2"]
+    assert texts("<div><p>a</div></section>b</div>c<ul><li>d<li>e</ul>") == ["a", "b", "c", "d", "e"]
+
+
+def test_deep_and_broken_pages_take_linear_time():
+    started = time.monotonic()
+    deep = html_extraction.page_blocks("<div class='widget'>" * 100_000 + "text" + "</p>" * 100_000)
+    assert [t for _, t in deep] == ["text"] and not deep[0][0].dropped
+    for broken in ('<a title="', '<a title="x>', "<a ", "<!x ", "<p id='", "<script ", '"<b x="'):
+        html_extraction.page_blocks(broken * (1_000_000 // len(broken)))
+    assert time.monotonic() - started < 30
