@@ -17,6 +17,7 @@ occurrence of an item lies whole in one of them.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -75,21 +76,53 @@ def _ranges(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return np.arange(len(owner)) - np.repeat(np.cumsum(n) - n, n) + first[owner], owner
 
 
-def build_index(rows: list, id_type: T.DataType) -> ItemIndex | None:
-    """Index of `(id, question, answer)` rows; None when no item is long enough."""
+class WordCounts(NamedTuple):
+    """How many of the items long enough for an index hold each word."""
+
+    terms: np.ndarray  # sorted word hashes
+    holders: np.ndarray
+    items: int
+    words: int
+
+
+def _long_items(rows: list) -> tuple[list[int], list[np.ndarray], list[np.ndarray]]:
+    """Positions of the items that an index takes, and the words of their questions and answers."""
     questions, answers = _hashes([r[1] for r in rows]), _hashes([r[2] for r in rows])
     kept = [i for i in range(len(rows)) if len(questions[i]) + len(answers[i]) >= MIN_ITEM_WORDS]
+    return kept, [questions[i] for i in kept], [answers[i] for i in kept]
+
+
+def count_words(parts: Iterable[list]) -> WordCounts:
+    """Word counts over all parts of `(id, question, answer)` rows."""
+    terms, holders, items, words = np.zeros(0, np.uint64), np.zeros(0, np.int64), 0, 0
+    for rows in parts:
+        _, questions, answers = _long_items(rows)
+        held = [np.concatenate(pair) for pair in zip(questions, answers)]
+        items, words = items + len(held), words + sum(map(len, held))
+        seen = np.concatenate([terms, *map(np.unique, held)])
+        weight = np.concatenate([holders, np.ones(len(seen) - len(terms), np.int64)])
+        terms, place = np.unique(seen, return_inverse=True)
+        holders = np.bincount(place, weight, len(terms)).astype(np.int64)
+    return WordCounts(terms, holders, items, words)
+
+
+def build_index(rows: list, id_type: T.DataType, counts: WordCounts) -> ItemIndex | None:
+    """Index of `(id, question, answer)` rows; None when no item is long enough.
+
+    `counts` covers all items, so that a score doesn't depend on which others share the index.
+    """
+    kept, questions, answers = _long_items(rows)
     if not kept:
         return None
-    words = [np.concatenate([questions[i], answers[i]]) for i in kept]
+    words = [np.concatenate(pair) for pair in zip(questions, answers)]
     counted = [np.unique(w, return_counts=True) for w in words]
     item = np.repeat(np.arange(len(kept)), [len(t) for t, _ in counted])
     terms, term = np.unique(np.concatenate([t for t, _ in counted]), return_inverse=True)
     count = np.concatenate([n for _, n in counted])
     length = np.array([len(w) for w in words])
-    holders = np.bincount(term)
-    rarity = np.log(1 + (len(kept) - holders + 0.5) / (holders + 0.5))
-    score = rarity[term] * count * (K1 + 1) / (count + K1 * (1 - B + B * length[item] / length.mean()))
+    holders = counts.holders[np.searchsorted(counts.terms, terms)]
+    rarity = np.log(1 + (counts.items - holders + 0.5) / (holders + 0.5))
+    score = rarity[term] * count * (K1 + 1) / (count + K1 * (1 - B + B * length[item] * counts.items / counts.words))
     score /= np.bincount(item, score)[item]
     order = np.lexsort((item, term))
     item, term, score = item[order], term[order], score[order]
@@ -101,7 +134,7 @@ def build_index(rows: list, id_type: T.DataType) -> ItemIndex | None:
     return ItemIndex(
         [rows[i][0] for i in kept], id_type, terms, np.maximum.reduceat(block_max, blocks_of[:-1]), blocks_of, block[new],
         block_max, np.append(new, len(term)), item, score, int(length.max()),
-        [grams(questions[i]) for i in kept], [grams(answers[i]) for i in kept],
+        [grams(q) for q in questions], [grams(a) for a in answers],
     )
 
 
@@ -190,14 +223,16 @@ def build_indexes(items: DataFrame, id_col: str = "item_id") -> list[ItemIndex |
 
     Items without words are left out.
     """
+    ship_deckhand(items.sparkSession)
     rows = items.select(id_col, F.coalesce("question", F.lit("")).alias("q"), F.coalesce("answer", F.lit("")).alias("a"))
     words = rows.agg(F.sum(F.size(F.split(F.concat_ws(" ", "q", "a"), r"\s+")))).first()[0] or 0
     parts = math.ceil(words / MAX_INDEX_WORDS)
     part = F.pmod(F.xxhash64("q", "a"), F.lit(max(parts, 1)))
     built, id_type = [], items.schema[id_col].dataType
-    for k in range(parts):
-        chosen = rows.filter(part == k).collect()
-        built += [build_index(chosen, id_type), build_phrases(chosen, id_type)]
+    chosen = lambda: (rows.filter(part == k).collect() for k in range(parts))
+    counts = count_words(chosen())
+    for some in chosen():
+        built += [build_index(some, id_type, counts), build_phrases(some, id_type)]
     return [index for index in built if index]
 
 

@@ -103,7 +103,7 @@ def test_index_search_equals_scoring_every_item(spark):
     words = sentence(1, 60)
     draw = random.Random(2)
     rows = [(i, " ".join(draw.choices(words, k=20)), " ".join(draw.choices(words, k=4))) for i in range(70)]
-    index = decontamination.build_index(rows, None)
+    index = decontamination.build_index(rows, None, decontamination.count_words([rows]))
     queries = [np.unique([draw.randrange(len(index.terms)) for _ in range(draw.randrange(1, 60))]) for _ in range(50)]
     query = np.repeat(np.arange(50), [len(q) for q in queries])
     found = decontamination.search(index, query, np.concatenate(queries), 50)
@@ -213,3 +213,20 @@ def test_copyright_statements_of_any_form_do_not_hide_a_licence(spark):
 def test_long_texts_below_a_copyright_statement(spark):
     rows = make(spark, [(1, "Copyright Jane Doe\n" * 200_000, None), (2, "Copyright (c) 2020 Jane\n" + "word\n" * 200_000, None)])
     assert licences.find_licences(rows, licences.known_licences(spark)).count() == 0
+
+
+def test_item_scores_do_not_depend_on_the_number_of_indexes(spark, monkeypatch):
+    common = sentence(60, 6)
+    items = [(i, " ".join(common[: i % 6] + sentence(3000 + i, 20)), " ".join(sentence(4000 + i, 5))) for i in range(60)]
+    benchmark = spark.createDataFrame(items, "item_id int, question string, answer string")
+    docs = make(spark, [(i, " ".join(q.split()[:-3]) + " " + a, "a") for i, q, a in items])
+
+    def scores():
+        indexes = decontamination.build_indexes(benchmark)
+        found = docs.select("doc_id", F.explode(decontamination.find_items(indexes, F.col("text"))).alias("m"))
+        return len(indexes), {(r.doc_id, r.m.item_id): round(r.m.score, 9) for r in found.collect()}
+
+    one, whole = scores()
+    monkeypatch.setattr(decontamination, "MAX_INDEX_WORDS", 400)
+    many, parts = scores()
+    assert one == 1 < many and whole == parts and len(whole) == 60
