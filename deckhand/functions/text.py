@@ -38,6 +38,11 @@ def contains_pattern(term: Column) -> Column:
     return F.regexp_replace(raw, _LONE_ESCAPE_RE, "$1$2")
 
 
+def literal_pattern(term: Column) -> Column:
+    """The search term that matches a text as it stands, with its wildcards and backslashes escaped."""
+    return F.regexp_replace(term, r"([%_\\])", r"\\$1")
+
+
 def matches_term(name: Column, term: Column) -> Column:
     """Case-insensitive `%term%` pattern match of a name, accents not folded.
 

@@ -18,13 +18,13 @@ again on every action, so land the pages before reusing them.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import importlib
 import json
 import re
 import time
 import urllib.error
 import urllib.request
-import zlib
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import (
@@ -123,9 +123,10 @@ class CardPagesReader(DataSourceReader):
             usable = status == 200 and isinstance(obj, dict)
             if usable:
                 nxt = next_link(headers, obj)
-            fetch_id = zlib.crc32(f"{self.run_day}|{partition.start_url}|{page_no}".encode()) | (page_no << 32)
+            key = f"{self.run_day}|{partition.start_url}|{page_no}"
+            fetch_id = int.from_bytes(hashlib.blake2b(key.encode(), digest_size=8).digest()) >> 1
             yield (fetch_id, self.run_day, partition.start_url, page_no, url, status,
-                   _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None), elapsed, nxt, body)
+                   _dt.datetime.now(_dt.timezone.utc), elapsed, nxt, body)
             if not usable:
                 if self.on_error == "fail":
                     raise FetchError(f"unusable page {url}: status {status}")

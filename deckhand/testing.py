@@ -7,7 +7,7 @@ import math
 import os
 from collections import Counter
 
-TABLES = ("card_snapshots", "feed_pages", "search_requests", "part")
+TABLES = ("card_snapshots", "feed_pages", "search_requests", "api_responses", "part")
 
 
 def duckdb_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:
