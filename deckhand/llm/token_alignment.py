@@ -27,12 +27,13 @@ import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from deckhand.llm.shared_arrays import find_counts, share_counts, stored
 from deckhand.session import read_table, ship_deckhand
 
-BATCH_BYTES = 1 << 25  # of texts whose distinct words are encoded together
-BLOCK_BYTES = 1 << 22  # of texts aligned together
+BATCH_BYTES = 1 << 24  # of texts whose distinct words are encoded together
+BLOCK_BYTES = 1 << 21  # of texts aligned together
 WIDE_GROUP = 1 << 12  # links of a group that are counted by distinct tokens
 
 _SPACE = 0x20
@@ -299,6 +300,24 @@ def align_tokens(docs: DataFrame, byte_level_file: str, piece_file: str, text_co
 _SUMMARY = "n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, pairs array<long>, pair_links array<int>"
 
 
+def _summaries(texts: pa.Array, files: TokenizerFiles) -> Iterator[tuple[int, pa.StructArray]]:
+    """`_SUMMARY` of neighbouring texts, some at a time, each time with the first one's row."""
+    sizes = files.byte_level_size, files.pieces_size
+    numbers = pa.array([f"{i}{c}" for n, marks in zip(sizes, (",|", ",;")) for c in marks for i in range(n)], pa.large_string())
+    for al in align_texts(texts, files):
+        text, a, b, n = _links(al)
+        rows = len(al.a_of) - 1
+        keys, place = np.unique((text * sizes[0] + a) * sizes[1] + b, return_inverse=True)
+        owner, pair = np.divmod(keys, sizes[0] * sizes[1])
+        edges = np.searchsorted(owner, np.arange(rows + 1))
+        columns = {
+            "n_a": np.diff(al.a_of), "n_b": np.diff(al.b_of), "n_groups": np.diff(al.groups_of),
+            "n_links": np.bincount(text, n, rows).astype(np.int64), "groups_sha256": pa.array(_spelled_groups(al, numbers, sizes), pa.string()),
+            "pairs": _lists(pair, edges), "pair_links": _lists(np.bincount(place, n, len(keys)).astype(np.int32), edges),
+        }
+        yield al.row, pa.StructArray.from_arrays([pa.array(c) for c in columns.values()], list(columns))
+
+
 def alignment_summary(docs: DataFrame, byte_level_file: str, piece_file: str, text_col: str = "text") -> DataFrame:
     """Replace the text by what its alignment comes to, with links weighed by how common they are.
 
@@ -314,27 +333,17 @@ def alignment_summary(docs: DataFrame, byte_level_file: str, piece_file: str, te
     files = share_tokenizers(spark, byte_level_file, piece_file)
     sizes = files.byte_level_size, files.pieces_size
 
-    @F.arrow_udf(_SUMMARY)
-    def summary(texts: pa.Array) -> pa.Array:
-        numbers = pa.array([f"{i}{c}" for n, marks in zip(sizes, (",|", ",;")) for c in marks for i in range(n)], pa.large_string())
-        out = []
-        for al in align_texts(texts, files):
-            text, a, b, n = _links(al)
-            rows = len(al.a_of) - 1
-            keys, place = np.unique((text * sizes[0] + a) * sizes[1] + b, return_inverse=True)
-            owner, pair = np.divmod(keys, sizes[0] * sizes[1])
-            edges = np.searchsorted(owner, np.arange(rows + 1))
-            columns = {
-                "n_a": np.diff(al.a_of), "n_b": np.diff(al.b_of), "n_groups": np.diff(al.groups_of),
-                "n_links": np.bincount(text, n, rows).astype(np.int64), "groups_sha256": _spelled_groups(al, numbers, sizes),
-                "pairs": _lists(pair, edges), "pair_links": _lists(np.bincount(place, n, len(keys)).astype(np.int32), edges),
-            }
-            out.append(pa.StructArray.from_arrays([pa.array(c) for c in columns.values()], list(columns)))
-        return pa.concat_arrays(out)
-
     added = ["n_a", "n_b", "n_groups", "n_links", "groups_sha256", "n_best", "count_sum"]
     kept = [c for c in docs.columns if c not in added and c != text_col]
-    aligned = stored(docs.select(F.struct(*kept).alias("row"), summary(F.col(text_col)).alias("s")))
+    row = docs.select(F.struct(*kept).alias("row"), F.col(text_col).alias("text"))
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Rows go on as soon as they are done, so a task never holds the pairs of a whole batch.
+        for batch in batches:
+            for first, found in _summaries(batch.column("text"), files):
+                yield pa.RecordBatch.from_arrays([batch.column("row").slice(first, len(found)), found], ["row", "s"])
+
+    aligned = stored(row.mapInArrow(summarise, T.StructType([row.schema["row"], T.StructField("s", T.StructType.fromDDL(_SUMMARY))])))
 
     counts = aligned.select(F.explode("s.pairs").alias("key")).groupBy("key").agg(F.count("*").alias("n"))
     best = F.max("n").over(Window.partitionBy(F.floor(F.col("key") / sizes[1])))
