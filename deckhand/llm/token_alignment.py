@@ -18,7 +18,7 @@ import functools
 import hashlib
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -34,6 +34,7 @@ from deckhand.session import read_table, ship_deckhand
 
 BATCH_BYTES = 1 << 24  # of texts whose distinct words are encoded together
 BLOCK_BYTES = 1 << 21  # of texts aligned together
+ENCODED_TOGETHER = 4_000  # strings per call of a tokenizer
 WIDE_GROUP = 1 << 12  # links of a group that are counted by distinct tokens
 
 _SPACE = 0x20
@@ -51,11 +52,18 @@ class Encoded(NamedTuple):
     exact: np.ndarray  # whether the tokens' bytes are those of the string
 
 
-def _encoded(strings: pa.Array, ids: list[list[int]], spelled: list[bytes]) -> Encoded:
-    flat = np.fromiter((t for x in ids for t in x), np.int32)
+def _encoded(strings: pa.Array, encode: Callable[[list[str]], list[list[int]]], spelled: list[bytes]) -> Encoded:
+    """Encode strings, a few thousand at a time, as the tokenizers' own objects take much more room than arrays."""
     lengths = np.fromiter(map(len, spelled), np.int32, len(spelled))
-    exact = [b"".join([spelled[t] for t in x]) == s for x, s in zip(ids, strings.cast(pa.large_binary()).to_pylist())]
-    return Encoded(flat, lengths[flat], np.cumsum([0, *map(len, ids)]), np.array(exact, bool))
+    flat, counts, exact = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)], [np.zeros(0, bool)]
+    for at in range(0, len(strings), ENCODED_TOGETHER):
+        some = strings.slice(at, ENCODED_TOGETHER).to_pylist()
+        ids = encode(some)
+        flat.append(np.fromiter((t for x in ids for t in x), np.int32))
+        counts.append(np.fromiter(map(len, ids), np.int64, len(ids)))
+        exact.append(np.array([b"".join([spelled[t] for t in x]) == s.encode() for x, s in zip(ids, some)], bool))
+    ids = np.concatenate(flat)
+    return Encoded(ids, lengths[ids], np.cumsum(np.concatenate(counts)), np.concatenate(exact))
 
 
 class ByteLevelTokenizer:
@@ -76,8 +84,8 @@ class ByteLevelTokenizer:
         self.spelled = [bytes(byte_of[c] for c in t) if all(c in byte_of for c in t) else t.encode() for t in entries]
 
     def encode(self, strings: pa.Array) -> Encoded:
-        found = self.model.encode_batch_fast(strings.to_pylist(), add_special_tokens=False)
-        return _encoded(strings, [e.ids for e in found], self.spelled)
+        encode = lambda some: [e.ids for e in self.model.encode_batch_fast(some, add_special_tokens=False)]
+        return _encoded(strings, encode, self.spelled)
 
 
 class PieceTokenizer:
@@ -92,7 +100,7 @@ class PieceTokenizer:
         self.spelled = [bytes([int(p[3:5], 16)]) if self.model.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
 
     def encode(self, strings: pa.Array) -> Encoded:
-        return _encoded(strings, self.model.encode([s[1:] for s in strings.to_pylist()], num_threads=1), self.spelled)
+        return _encoded(strings, lambda some: self.model.encode([s[1:] for s in some], num_threads=1), self.spelled)
 
 
 class TokenizerFiles(NamedTuple):
