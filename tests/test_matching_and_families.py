@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from deckhand.jobs import analytics, search_match, snapshots
 from deckhand.operators import cards as card_ops
 from deckhand.operators.families import connected_families
-from deckhand.operators.name_index import close_strings, match_counts
+from deckhand.operators.name_index import close_strings, match_counts, matching_names, rarest_grams
 from deckhand.operators.near_dups import near_duplicates
 from deckhand.operators.rarity_model import LABELS, predict_rarity
 
@@ -43,6 +43,20 @@ def test_match_counts_against_brute_force(spark):
         assert got.get(t, 0) == want, t
 
 
+def test_terms_that_begin_alike_meet_only_names_with_their_rare_part(spark):
+    # Made-up names and terms with one common beginning.
+    names = spark.createDataFrame([(f"drake of {i:04d}x",) for i in range(300)], "lname string")
+    terms = [f"drake of {i:04d}" for i in range(0, 400, 7)]
+    asked = spark.createDataFrame([(t, [t[i : i + 8] for i in range(len(t) - 7)]) for t in terms], "term string, grams array<string>")
+    index = names.select("lname", F.explode(F.transform(F.sequence(F.lit(1), F.lit(7)), lambda i: F.substring("lname", i, F.lit(8)))).alias("gram"))
+    keyed = rarest_grams(asked, index)
+    wanted = {t for t in terms if int(t[-4:]) < 300}
+    assert {r.term for r in keyed.collect()} == wanted
+    assert keyed.join(index, "gram").count() == len(wanted)
+    found = matching_names(asked.select("term"), names).collect()
+    assert len(found) == len(wanted) and {(r.term, r.lname) for r in found} == {(t, f"{t}x") for t in wanted}
+
+
 def levenshtein(a: str, b: str) -> int:
     prev = list(range(len(b) + 1))
     for i, ca in enumerate(a, 1):
