@@ -63,6 +63,10 @@ def test_registry_stays_the_same_through_compactions(spark, scratch, monkeypatch
 
 def test_repair_writes_late_days_only_and_only_once(spark, scratch):
     folder, root = f"{scratch}/late-pages", f"{scratch}/late-pages-root"
+    # Its tables lie below another root than those of the other jobs, so they need a database of their own.
+    spark = spark.newSession()
+    spark.sql("CREATE DATABASE late_pages")
+    spark.catalog.setCurrentDatabase("late_pages")
     rows = [
         card(1, 1, 0, "a", "A"), card(1, 2, 0, "b", "B", late_hours=30), card(1, 2, 1, "c", "C", None, late_hours=30),
         card(2, 1, 0, "a", "A"), card(2, 1, 1, "b", "B"),
