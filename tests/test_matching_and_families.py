@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from deckhand.jobs import analytics, search_match, snapshots
 from deckhand.operators import cards as card_ops
 from deckhand.operators.families import connected_families
-from deckhand.operators.name_index import close_strings, match_counts, matching_names, rarest_grams
+from deckhand.operators.name_index import close_strings, count_changes, match_counts, matching_names, rarest_grams, spread
 from deckhand.operators.near_dups import near_duplicates
 from deckhand.operators.rarity_model import LABELS, predict_rarity
 
@@ -57,6 +57,26 @@ def test_terms_that_begin_alike_meet_only_names_with_their_rare_part(spark):
     assert len(found) == len(wanted) and {(r.term, r.lname) for r in found} == {(t, f"{t}x") for t in wanted}
 
 
+def test_distinct_names_are_indexed_by_all_tasks(spark):
+    # Made-up names, few enough for Spark to put them into one task.
+    names = spark.createDataFrame([(f"name {i}",) for i in range(100)] * 2, "lname string").distinct()
+    assert spread(names, "lname").select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_names_served_alike_for_many_days_count_by_their_changes(spark):
+    # Made-up names: one is always served, one comes and goes, and on day 5 nothing is served.
+    served = [(d, "quiet meadow", 2) for d in range(10) if d != 5] + [(d, "meadowlark", d) for d in (2, 3, 7)]
+    names = spark.createDataFrame(served, "day int, lname string, rows long")
+    terms = spark.createDataFrame([(d, t) for d in range(12) for t in ("meadow", "lark", "%", "none")], "day int, term string")
+    got = {(r.day, r.term): r.matches for r in match_counts(terms, names).collect()}
+    want = Counter()
+    for d, name, rows in served:
+        want.update({(d, t): rows for t in ("meadow", "lark", "%") if t == "%" or t in name})
+    assert got == want
+    changes = count_changes(names, terms.select("day").distinct()).filter("lname = 'quiet meadow'").collect()
+    assert sorted((r.since, r.change) for r in changes) == [(0, 2), (5, -2), (6, 2), (10, -2)]
+
+
 def levenshtein(a: str, b: str) -> int:
     prev = list(range(len(b) + 1))
     for i, ca in enumerate(a, 1):
