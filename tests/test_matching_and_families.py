@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from deckhand.jobs import analytics, search_match, snapshots
 from deckhand.operators import cards as card_ops
+from deckhand.operators import near_dups
 from deckhand.operators.families import connected_families
 from deckhand.operators.name_index import close_strings, count_changes, match_counts, matching_names, rarest_grams, spread
 from deckhand.operators.near_dups import near_duplicates
@@ -193,6 +194,24 @@ def test_near_duplicates_finds_every_partner_among_many_variants_of_one_text(spa
     assert near_duplicates(rows.limit(0)).count() == 0
 
 
+def test_texts_of_common_phrases_are_told_apart_before_their_sets_are_compared(spark):
+    # Made-up texts of four out of twelve phrases, and variants with one more word.
+    rng = random.Random(3)
+    phrases = [" ".join(f"p{i}w{j}" for j in range(8)) for i in range(12)]
+    texts = [" ".join(rng.sample(phrases, 4)) for _ in range(80)]
+    texts += [f"{t} more" for t in texts[:20]]
+    sets = [[" ".join(w[i : i + 3]) for i in range(len(w) - 2)] for w in map(str.split, texts)]
+    reps = spark.createDataFrame([(f"t{i}", 1, s) for i, s in enumerate(sets)], "rep string, n long, sh array<string>")
+    posted = near_dups._posted(reps, 0.8).select("rep", "size", "bits").distinct()
+    other = posted.toDF("b", "size_b", "bits_b")
+    passed = {(r.rep, r.b) for r in posted.join(other, F.col("rep") < F.col("b")).filter(near_dups._may_be_alike(0.8)).collect()}
+    known = {r.rep for r in posted.collect()}
+    alike = lambda a, b: len(set(a) & set(b)) / len(set(a) | set(b)) >= 0.8
+    pairs = {(f"t{i}", f"t{j}"): alike(a, b) for i, a in enumerate(sets) for j, b in enumerate(sets)}
+    wanted = {p for p, near in pairs.items() if near and p[0] < p[1] and known.issuperset(p)}
+    assert len(wanted) >= 20 and wanted <= passed and len(passed) < 2 * len(wanted)
+
+
 def test_rarity_model_beats_majority_on_held_out_cards(spark, sf01):
     cards = card_ops.last_day_cards(
         snapshots.snapshots(spark, sf01), ["rarity", "text", "type", "manaCost", "cmc", "colors", "subtypes"]
