@@ -12,7 +12,7 @@ from deckhand.jobs import analytics, search_match, snapshots
 from deckhand.operators import cards as card_ops
 from deckhand.operators import near_dups
 from deckhand.operators.families import connected_families
-from deckhand.operators.name_index import close_strings, count_changes, match_counts, matching_names, rarest_grams, spread
+from deckhand.operators.name_index import PART_GRAMS, close_strings, count_changes, match_counts, matching_names, rarest_grams, spread
 from deckhand.operators.near_dups import near_duplicates
 from deckhand.operators.rarity_model import LABELS, predict_rarity
 
@@ -58,6 +58,13 @@ def test_terms_that_begin_alike_meet_only_names_with_their_rare_part(spark):
     assert len(found) == len(wanted) and {(r.term, r.lname) for r in found} == {(t, f"{t}x") for t in wanted}
 
 
+def test_terms_meet_few_names_that_they_do_not_match():
+    # The longest substring of a term lacks at most a quarter of it, or one character.
+    for length in range(1, 17):
+        longest = max(g for g in PART_GRAMS if g <= length)
+        assert length - longest <= max(1, length // 4)
+
+
 def test_distinct_names_are_indexed_by_all_tasks(spark):
     # Made-up names, few enough for Spark to put them into one task.
     names = spark.createDataFrame([(f"name {i}",) for i in range(100)] * 2, "lname string").distinct()
