@@ -78,20 +78,26 @@ class EliasFano:
         word = np.minimum(word, len(self.high) - 1)
         return word * 64 + _nth_bit(~self.high[word], high - self.zeros[word]) - high
 
-    def successor(self, x: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """The first place from `begin` on, and before `end`, whose value is at least x; `end` if there is none.
-
-        The values between `begin` and `end` must increase.
-        """
+    def _run(self, x: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places between `begin` and `end` whose values have the high part of x; both `end` beyond the last value."""
         high = x >> _U(self.width)
         most = self.zeros[-1] - 1
         inside = high <= _U(most)
         high = np.where(inside, high, _U(most)).astype(np.int64)
         a = np.where(high > 0, self._up_to(np.maximum(high - 1, 0)), 0)
-        b = np.where(inside, self._up_to(high), end)
+        # The values with this high part are the set bits that follow one another from here.
+        word, shift = (high + a) >> 6, (high + a) & 63
+        bits = self.high[word] >> shift.astype(_U)
+        length = np.bitwise_count(bits & ~(bits + _U(1))).astype(np.int64)
+        b = a + length
+        over = np.flatnonzero(length + shift == 64)
+        b[over] = self._up_to(high[over])
         a = np.where(inside, np.clip(a, begin, end), end)
-        b = np.clip(b, a, end)
-        low = x & _bits(self.width)
+        return a, np.where(inside, np.clip(b, a, end), end)
+
+    def _first_low(self, low: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """The first place from `a` on, and before `b`, whose low bits are at least `low`; else `b`."""
+        a, b = a.copy(), b.copy()
         open_ = np.flatnonzero(a < b)
         while len(open_):
             middle = (a[open_] + b[open_]) // 2
@@ -100,3 +106,21 @@ class EliasFano:
             b[open_] = np.where(less, b[open_], middle)
             open_ = open_[a[open_] < b[open_]]
         return a
+
+    def successor(self, x: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """The first place from `begin` on, and before `end`, whose value is at least x; `end` if there is none.
+
+        The values between `begin` and `end` must increase.
+        """
+        return self._first_low(x & _bits(self.width), *self._run(x, begin, end))
+
+    def find(self, x: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """The place of x from `begin` on, and before `end`, where values must increase; -1 if it is not there."""
+        low = x & _bits(self.width)
+        a, b = self._run(x, begin, end)
+        place = self._first_low(low, a, b)
+        at = np.flatnonzero(place < b)
+        at = at[self._low(place[at]) == low[at]]
+        out = np.full(len(x), -1)
+        out[at] = place[at]
+        return out

@@ -58,7 +58,8 @@ def _by_part(firsts: np.ndarray, values: np.ndarray) -> Iterator[tuple[int, np.n
     """The part that each value belongs to, with the places of its values."""
     if len(firsts) and len(values):
         part = np.searchsorted(firsts, values, "right") - 1
-        order = np.argsort(part, kind="stable")
+        # Small integers are sorted in linear time.
+        order = np.argsort(part.astype(np.int16) if len(firsts) < 1 << 15 else part, kind="stable")
         edges = np.searchsorted(part[order], np.arange(len(firsts) + 1))
         for i in np.flatnonzero(np.diff(edges)):
             yield int(i), order[edges[i] : edges[i + 1]]
@@ -88,9 +89,8 @@ class Level:
         out = np.full(len(hashes), -1)
         for i, at in _by_part(self.firsts, hashes):
             keys, wanted = self.keys[i], hashes[at] - self.firsts[i]
-            place = keys.successor(wanted, np.zeros(len(at), np.int64), np.full(len(at), keys.size))
-            found = np.minimum(place, keys.size - 1)
-            out[at] = np.where((place < keys.size) & (keys.get(found) == wanted), found + self.begin[i], -1)
+            place = keys.find(wanted, np.zeros(len(at), np.int64), np.full(len(at), keys.size))
+            out[at] = np.where(place >= 0, place + self.begin[i], -1)
         return out
 
     def follow(self, context: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -110,9 +110,8 @@ class Level:
             asked = np.flatnonzero((word[at] >= 0) & (begin < end)[same])
             at, same = at[asked], same[asked]
             wanted = offset[same] + word[at].astype(np.uint64)
-            place = keys.successor(wanted, begin[same], end[same])
-            hit = np.flatnonzero(place < end[same])
-            hit = hit[keys.get(place[hit]) == wanted[hit]]
+            place = keys.find(wanted, begin[same], end[same])
+            hit = np.flatnonzero(place >= 0)
             node[at[hit]] = place[hit] + self.begin[i]
             own[at[hit]] = _VALUES[part["p"][place[hit]]]
         return node, own, rest

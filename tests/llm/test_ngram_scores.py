@@ -28,6 +28,8 @@ def test_elias_fano_gets_and_finds():
         end = np.minimum(begin + draw.integers(0, len(strict) + 1, len(wanted)), len(strict))
         place = np.clip(np.searchsorted(strict, wanted), begin, end)
         assert np.array_equal(coded.successor(wanted, begin, end), place)
+        held = (place < end) & (strict[np.minimum(place, len(strict) - 1)] == wanted)
+        assert np.array_equal(coded.find(wanted, begin, end), np.where(held, place, -1))
 
 
 def tokens_of(text):
