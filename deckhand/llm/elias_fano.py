@@ -61,8 +61,8 @@ class EliasFano:
     def _low(self, i: np.ndarray) -> np.ndarray:
         if not self.width:
             return np.zeros(len(i), _U)
-        word, shift = np.divmod(i * self.width, 64)
-        shift = shift.astype(_U)
+        bit = i * self.width
+        word, shift = bit >> 6, (bit & 63).astype(_U)
         # Shifting by 64 gives no defined result, so the next word is shifted in two steps.
         return ((self.low[word] >> shift) | (self.low[word + 1] << _U(1) << (_U(63) - shift))) & _bits(self.width)
 

@@ -1,17 +1,17 @@
 """Log probabilities of texts under an n-gram model trained on the corpus itself.
 
 The model is a trie. Its first level holds the hashes of all words in order, so a
-word's number is its place. Every further level holds, for each node of the level
-above, the words that follow it: monotone pointers tell where a node's followers
-begin, and their numbers, offset so that they increase through the whole level, are
-searched from the node's own offset. Numbers and pointers are Elias-Fano coded,
-and probabilities are quantised. A level is built in parts by Spark tasks, and
-every executor maps the parts into memory.
+word's number is its place. Every further level is a set of pairs, a node of the level
+above and the number of a word that follows it; a pair's place is the number of its
+own node. Hashes are Elias-Fano coded, pairs lie in short buckets, and probabilities
+are quantised. A level is built in parts by Spark tasks, and every executor maps the
+parts into memory.
 
 Levels are trained one after another: the texts are read with the levels built so
 far, which tell the node before each word. Counts are smoothed by absolute
 discounting; what a node's followers leave over goes to the next shorter context, and
-in the end to add-one estimates of single words.
+in the end to add-one estimates of single words. Pairs are counted in evenly filled
+parts: tasks send each part many pairs in one row, as sorted numbers.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deckhand.llm import number_set
 from deckhand.llm.elias_fano import EliasFano, encode
 from deckhand.llm.shared_arrays import mapped_parts, pack, share, stored
 from deckhand.llm.words import mix, word_blocks
@@ -35,6 +36,7 @@ ORDER = 3
 MIN_COUNT = 2  # of phrases in the trie; single words are all kept
 DISCOUNT = 0.75
 PART_NODES = 1_000_000
+PART_PAIRS = 2_000_000  # that one group counts, repeats within a block of texts left out
 STEPS = 4096  # of quantised probabilities in a power of ten
 MANY = 255
 END = mix(np.array([0x656E64], np.uint64))[0]  # the token that ends every text
@@ -54,6 +56,11 @@ def _quantised(p: np.ndarray) -> np.ndarray:
     return np.clip(np.rint(-np.log10(p) * STEPS), 0, len(_VALUES) - 1).astype(np.uint16)
 
 
+def _pairs(context: np.ndarray, word: np.ndarray, words: int) -> np.ndarray:
+    """One number for a context and one of `words` words."""
+    return context.astype(np.uint64) * np.uint64(words) + word.astype(np.uint64)
+
+
 def _by_part(firsts: np.ndarray, values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """The part that each value belongs to, with the places of its values."""
     if len(firsts) and len(values):
@@ -71,11 +78,11 @@ class Level:
     def __init__(self, names: tuple[str, ...]):
         self.parts = mapped_parts(names)
         self.firsts = np.array([p["first"][0] for p in self.parts])
-        self.keys = [EliasFano(p, "keys") for p in self.parts]
+        self.keys = [number_set.NumberSet(p) if "set_rest" in p else EliasFano(p, "keys") for p in self.parts]
         self.begin = np.cumsum([0, *(k.size for k in self.keys)])
-        self.pointers = [EliasFano(p, "pointers") if "pointers_low" in p else None for p in self.parts]
 
     def counts(self, nodes: np.ndarray) -> np.ndarray:
+        """How often each node occurs in the training texts; 0 for none (-1)."""
         out = np.zeros(len(nodes), np.int64)
         for i, at in _by_part(self.begin[:-1], nodes):
             part, place = self.parts[i], nodes[at] - self.begin[i]
@@ -101,19 +108,17 @@ class Level:
         """
         node, own, rest = np.full(len(word), -1), np.zeros(len(word)), np.ones(len(word))
         for i, at in _by_part(self.firsts, context):
-            part, keys, pointers = self.parts[i], self.keys[i], self.pointers[i]
-            at = at[(context[at] >= self.firsts[i]) & (context[at] - self.firsts[i] < len(part["rest"]))]
-            nodes, same = np.unique(context[at] - self.firsts[i], return_inverse=True)
-            begin, end = (pointers.get(nodes + k).astype(np.int64) for k in (0, 1))
-            offset = np.where(begin > 0, keys.get(np.maximum(begin - 1, 0)) + np.uint64(1), np.uint64(0))
-            rest[at] = _VALUES[part["rest"][nodes]][same]
-            asked = np.flatnonzero((word[at] >= 0) & (begin < end)[same])
-            at, same = at[asked], same[asked]
-            wanted = offset[same] + word[at].astype(np.uint64)
-            place = keys.find(wanted, begin[same], end[same])
+            part, place = self.parts[i], context[at] - self.firsts[i]
+            inside = (place >= 0) & (place < len(part["rest"]))
+            at, place = at[inside], place[inside]
+            rest[at] = _VALUES[part["rest"][place]]
+            known = np.flatnonzero(word[at] >= 0)
+            at = at[known]
+            place = self.keys[i].find(_pairs(place[known], word[at], part["words"][0]))
             hit = np.flatnonzero(place >= 0)
-            node[at[hit]] = place[hit] + self.begin[i]
-            own[at[hit]] = _VALUES[part["p"][place[hit]]]
+            at, place = at[hit], place[hit]
+            node[at] = place + self.begin[i]
+            own[at] = _VALUES[part["p"][place]]
         return node, own, rest
 
 
@@ -163,26 +168,54 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"key": key.view(np.int64), "n": n})
 
 
-def _follower_counter(levels: tuple[tuple[str, ...], ...], min_count: int):
-    """Counts of words after the nodes of the last level.
+def _planes(values: np.ndarray) -> bytes:
+    """The first bytes of all values, then the second ones and so on: sorted or small numbers compress well so."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def _from_planes(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
+    size = np.dtype(dtype).itemsize
+    rows = [np.frombuffer(v.as_buffer(), np.uint8).reshape(size, -1).T for chunk in column.chunks for v in chunk]
+    return np.concatenate(rows).reshape(-1).view(dtype)
+
+
+def _follower_sender(levels: tuple[tuple[str, ...], ...], min_count: int, words: int, bits: int, parts: int):
+    """Words after the nodes of the last level, as pairs with counts, dealt to the parts that count them.
 
     Left out is what cannot reach `min_count`, because a phrase without the first word does not.
     """
+    edges = np.array([(i << bits) // parts for i in range(1, parts)], np.uint64)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for tokens in _tokens(batch.column(0)):
                 traced = [node for node, _, _ in _trace(tokens, levels)]
                 word, node = traced[0], traced[-1]
                 if len(levels) == 1:
-                    numbers, same = np.unique(node, return_inverse=True)
-                    node = np.where(_level(levels[0]).counts(numbers) >= min_count, numbers, -1)[same]
+                    node = np.where(_level(levels[0]).counts(node) >= min_count, node, -1)
                 context = _before(node, tokens.first)
                 at = np.flatnonzero((context >= 0) & (node >= 0))
-                order = np.lexsort((word[at], context[at]))
-                context, word = context[at][order], word[at][order]
-                new = np.flatnonzero((np.diff(context, prepend=-1) != 0) | (np.diff(word, prepend=-1) != 0))
-                yield pa.record_batch({"context": context[new], "word": word[new], "n": np.diff(new, append=len(word))})
+                pairs = np.sort(number_set.spread(_pairs(context[at], word[at], words), bits))
+                new = np.flatnonzero(np.concatenate([[True], pairs[1:] != pairs[:-1]])[: len(pairs)])
+                pairs, n = pairs[new], np.diff(new, append=len(pairs)).astype(np.uint32)
+                cut = [0, *np.searchsorted(pairs, edges), len(pairs)]
+                full = np.flatnonzero(np.diff(cut))
+                columns = [pa.array([_planes(v[cut[i] : cut[i + 1]]) for i in full], pa.binary()) for v in (pairs, n)]
+                yield pa.record_batch({"part": full, "pairs": columns[0], "n": columns[1]})
+
+    return send
+
+
+def _pair_counter(min_count: int, words: int, bits: int):
+    def count(rows: pa.Table) -> pa.Table:
+        pairs, n = _from_planes(rows["pairs"], np.uint64), _from_planes(rows["n"], np.uint32)
+        order = np.argsort(pairs)
+        pairs, n = pairs[order], n[order]
+        new = np.flatnonzero(np.concatenate([[True], pairs[1:] != pairs[:-1]]))
+        n = np.add.reduceat(n, new, dtype=np.int64)
+        kept = n >= min_count
+        context, word = np.divmod(number_set.unspread(pairs[new[kept]], bits), np.uint64(words))
+        return pa.table({"context": context.view(np.int64), "word": word.view(np.int64), "n": n[kept]})
 
     return count
 
@@ -204,22 +237,16 @@ def _build_words(rows: pa.Table) -> pa.Table:
     return _packed({"first": key[:1], **encode("keys", key - key[0]), **_counts(rows["n"].to_numpy()[order])})
 
 
-def _follower_builder(above: tuple[str, ...], last_level: bool):
+def _follower_builder(above: tuple[str, ...], words: int, last_level: bool):
     def build(rows: pa.Table) -> pa.Table:
         context, word, n = (rows[c].to_numpy() for c in ("context", "word", "n"))
-        order = np.lexsort((word, context))
-        context, word, n = context[order], word[order], n[order]
-        begin = np.flatnonzero(np.diff(context, prepend=-1))
-        size = np.diff(begin, append=len(word))
-        # Each context's followers begin right after the last one of the context before.
-        last = np.cumsum(word[begin + size - 1] + 1)
-        keys = word + np.repeat(last - word[begin + size - 1] - 1, size)
-        own = (n - DISCOUNT) / np.repeat(_level(above).counts(context[begin]), size)
-        rest = np.zeros(context[-1] - context[0] + 1, np.uint16)
-        rest[context[begin] - context[0]] = _quantised(1 - np.add.reduceat(own, begin))
-        pointers = np.searchsorted(context, np.arange(context[0], context[-1] + 2))
-        arrays = {"first": context[:1], **encode("keys", keys), **encode("pointers", pointers)}
-        return _packed({**arrays, "rest": rest, "p": _quantised(own), **({} if last_level else _counts(n))})
+        first = context.min()
+        own = (n - DISCOUNT) / _level(above).counts(context)
+        rest = _quantised(1 - np.bincount(context - first, own))
+        bits = max(1, (len(rest) * words - 1).bit_length())
+        pairs, order = number_set.encode(_pairs(context - first, word, words), bits)
+        arrays = {"first": np.array([first]), "words": np.array([words]), **pairs, "rest": rest, "p": _quantised(own[order])}
+        return _packed({**arrays, **({} if last_level else _counts(n[order]))})
 
     return build
 
@@ -240,14 +267,17 @@ def train_ngrams(texts: DataFrame, order: int = ORDER, min_count: int = MIN_COUN
     part = F.shiftrightunsigned("key", 64 - bits) if bits else F.lit(0)
     levels = (share(words.groupBy(part.alias("part")).applyInArrow(_build_words, "data binary")),)
     for k in range(2, order + 1):
-        found = texts.mapInArrow(_follower_counter(levels, min_count), "context long, word long, n long")
-        found = found.groupBy("context", "word").agg(F.sum("n").alias("n"))
-        found = stored(found.filter(F.col("n") >= min_count))
+        bits, parts = max(1, (nodes * distinct - 1).bit_length()), math.ceil(max(1, tokens or 0) / PART_PAIRS)
+        if bits > 64:
+            raise ValueError(f"{nodes} phrases of {k - 1} words and {distinct} words make more pairs than 64 bits can number")
+        sent = texts.mapInArrow(_follower_sender(levels, min_count, distinct, bits, parts), "part long, pairs binary, n binary")
+        counted = sent.groupBy("part").applyInArrow(_pair_counter(min_count, distinct, bits), "context long, word long, n long")
+        found = stored(counted)
         kept = found.count()
         # Neighbouring contexts go to the same part.
         width = math.ceil(max(1, nodes) / math.ceil(max(1, kept) / PART_NODES))
         part = F.floor(F.col("context") / width).alias("part")
-        levels += (share(found.groupBy(part).applyInArrow(_follower_builder(levels[-1], k == order), "data binary")),)
+        levels += (share(found.groupBy(part).applyInArrow(_follower_builder(levels[-1], distinct, k == order), "data binary")),)
         nodes = kept
     return NgramModel(levels, tokens or 0, distinct)
 
@@ -271,8 +301,7 @@ def with_scores(docs: DataFrame, model: NgramModel, text_col: str = "text") -> D
         for tokens in _tokens(texts):
             traced = _trace(tokens, model.levels)
             word = next(traced)[0]
-            numbers, same = np.unique(word, return_inverse=True)
-            counts = np.where(numbers >= 0, _level(model.levels[0]).counts(np.maximum(numbers, 0)), 0)[same]
+            counts = _level(model.levels[0]).counts(word)
             base = (counts + 1) / (model.tokens + model.distinct + 1)
             p = base
             for _, own, rest in traced:

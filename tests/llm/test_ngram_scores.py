@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 
 from deckhand.llm import ngram_scores as ng
+from deckhand.llm import number_set
 from deckhand.llm.elias_fano import EliasFano, encode
 
 
@@ -32,6 +33,32 @@ def test_elias_fano_gets_and_finds():
         assert np.array_equal(coded.find(wanted, begin, end), np.where(held, place, -1))
 
 
+@pytest.mark.parametrize("n,bits", [(1, 1), (2, 1), (5, 3), (3000, 12), (3000, 41), (3000, 63), (3000, 64)])
+def test_number_set_finds_its_numbers_only(n, bits):
+    draw = np.random.default_rng(2)
+    most = (1 << bits) - 1
+    values = np.unique(np.append(draw.integers(0, most, n, dtype=np.uint64, endpoint=True), np.uint64(most)))
+    assert np.array_equal(number_set.unspread(number_set.spread(values, bits), bits), values)
+    arrays, order = number_set.encode(values, bits)
+    held = number_set.NumberSet(arrays)
+    assert np.array_equal(values[order][held.find(values)], values)
+    others = np.setdiff1d(np.minimum(values, np.uint64(most - 1)) + np.uint64(1), values)
+    assert (held.find(others) == -1).all()
+
+
+def test_pairs_are_sent_many_in_a_row_and_counted_whole(spark):
+    texts = made_up_texts()
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    words = ng.train_ngrams(docs, order=1)
+    bits = (words.distinct**2 - 1).bit_length()
+    send = ng._follower_sender(words.levels, 1, words.distinct, bits, 7)
+    sent = docs.select("text").coalesce(1).mapInArrow(send, "part long, pairs binary, n binary").toArrow()
+    assert len(sent) <= 7
+    wanted = Counter(p for t in map(tokens_of, texts) for p in zip(t, t[1:]))
+    counted = ng._pair_counter(1, words.distinct, bits)(sent)
+    assert sorted(counted["n"].to_pylist()) == sorted(wanted.values())
+
+
 def tokens_of(text):
     return re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")) + [None]
 
@@ -75,6 +102,7 @@ def made_up_texts():
 @pytest.mark.parametrize("order,min_count,part", [(3, 2, 4_000_000), (4, 1, 50), (1, 2, 10)])
 def test_scores_equal_plain_counts(spark, monkeypatch, order, min_count, part):
     monkeypatch.setattr(ng, "PART_NODES", part)
+    monkeypatch.setattr(ng, "PART_PAIRS", part)
     texts = made_up_texts()
     rows = [(i, t, 1.0, "x") for i, t in enumerate(texts)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, score double, word string")
